@@ -25,18 +25,19 @@ def long_values(df: DataFrame, value_cols, group_cols=()) -> DataFrame:
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
-def exact_quantiles(df: DataFrame, value_cols, probs, group_cols=()) -> DataFrame:
-    """One row per (group..., column) with ``n`` and one column ``q_<i>`` per prob.
+def value_spans(long_df: DataFrame, keys) -> DataFrame:
+    """Rank intervals of the distinct values of ``_v`` within each ``keys`` group.
 
-    Quantile p is the linear interpolation between the sorted values at
-    positions floor((n-1)p) and ceil((n-1)p), 0-based.
+    Returns (keys..., _v, n, _lo, _hi): the value occupies 0-based sorted
+    positions _lo .. _hi - 1 among the group's n values. Built from range-
+    partitioned value counts, running counts per partition slice and slice
+    offsets, so no group is gathered into a single task.
     """
-    spark = df.sparkSession
+    spark = long_df.sparkSession
     checkpoint_root(spark)
-    group_cols = list(group_cols)
-    keys = group_cols + ["_col"]
+    keys = list(keys)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = long_values(df, value_cols, group_cols).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = long_df.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col("_v").asc()]
     ranked = (
         counts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
@@ -52,10 +53,24 @@ def exact_quantiles(df: DataFrame, value_cols, probs, group_cols=()) -> DataFram
         .rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(*keys, "_part", F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_off"),
                            F.sum("_slice").over(Window.partitionBy(*keys)).alias("n"))
-    spans = local.join(slices, [*keys, "_part"]) \
-        .select(*keys, "_v", "n", (F.col("_off") + F.col("_upto") - F.col("_n")).alias("_lo"),
-                (F.col("_off") + F.col("_upto")).alias("_hi"))
-    totals = slices.select(*keys, "n").distinct()
+    joined = local.alias("l").join(
+        slices.alias("s"),
+        [F.col(f"l.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys] + [F.col("l._part") == F.col("s._part")])
+    return joined.select(*[F.col(f"l.{k}").alias(k) for k in keys], F.col("l._v").alias("_v"), F.col("s.n").alias("n"),
+                         (F.col("s._off") + F.col("l._upto") - F.col("l._n")).alias("_lo"),
+                         (F.col("s._off") + F.col("l._upto")).alias("_hi"))
+
+
+def exact_quantiles(df: DataFrame, value_cols, probs, group_cols=()) -> DataFrame:
+    """One row per (group..., column) with ``n`` and one column ``q_<i>`` per prob.
+
+    Quantile p is the linear interpolation between the sorted values at
+    positions floor((n-1)p) and ceil((n-1)p), 0-based.
+    """
+    group_cols = list(group_cols)
+    keys = group_cols + ["_col"]
+    spans = value_spans(long_values(df, value_cols, group_cols), keys)
+    totals = spans.select(*keys, "n").distinct()
     wanted = totals.select(*keys, "n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)
     ])).alias("_q")).select(*keys, "n", "_q._i", "_q._p") \
