@@ -5,7 +5,6 @@ from __future__ import annotations
 from martlake.jobs.star import staged_sources
 from martlake.plans import star
 from martlake.session import scratch_path
-
 from martlake.streaming.fact_stream import run_fact_stream
 from martlake.streaming.monthly_counts import run_monthly_counts
 
