@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
-# Leading or trailing white space: spaces, tabs, newlines and the other \s characters.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of strings: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+EDGE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def col_(c) -> Column:
@@ -22,13 +23,12 @@ def col_(c) -> Column:
 
 def clean_string(c) -> Column:
     """Strip surrounding white space; an empty result becomes null."""
-    stripped = F.regexp_replace(col_(c), _EDGE_SPACE, "")
-    return F.when(stripped == "", F.lit(None).cast("string")).otherwise(stripped)
+    return F.nullif(F.btrim(col_(c), F.lit(EDGE_SPACE)), F.lit(""))
 
 
 def strip_spaces(c) -> Column:
     """Strip surrounding white space, keeping an empty string."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    return F.btrim(col_(c), F.lit(EDGE_SPACE))
 
 
 def utc_date(ts) -> Column:
