@@ -28,7 +28,11 @@ class Segmentation:
     def __init__(self, features: DataFrame, scaler: cl.Scaler | None = None):
         checkpoint_root(features.sparkSession)
         self.scaler = scaler or cl.fit_scaler(features, NUMERIC_FEATURES)
-        self.rows = cl.with_vector(features, self.scaler) \
+        # A layout that depends only on the rows (hash partitions, sorted within),
+        # so seeded fits see the same partitions in the same order on every run.
+        parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cols = features.columns
+        self.rows = cl.with_vector(features.repartition(parts, *cols).sortWithinPartitions(*cols), self.scaler) \
             .withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
         self._kmeans = None
 

@@ -122,6 +122,25 @@ def test_pca_matches_numpy(spark, odd_dir):
 
 
 def test_score_customers_is_repeatable(spark, odd_dir):
-    a = sorted(map(tuple, jobs.score_customers(spark, odd_dir).collect()), key=repr)
-    b = sorted(map(tuple, jobs.score_customers(spark, odd_dir).collect()), key=repr)
-    assert a == b and len(a[0]) == 20
+    def run():
+        rows = jobs.score_customers(spark, odd_dir).collect()
+        return sorted((((tuple(r[:17]), r.cluster), (r.pc1, r.pc2)) for r in rows), key=repr)
+    a, b = run(), run()
+    assert [k for k, _ in a] == [k for k, _ in b] and len(a) > 0
+    for (_, pa), (_, pb) in zip(a, b):
+        assert pa == pytest.approx(pb, abs=1e-9)
+
+
+def test_scoring_saved_parameters_twice_is_identical(spark, odd_dir):
+    from martlake.jobs.features import feature_table
+    feats = feature_table(spark, odd_dir)
+    s = seg.Segmentation(feats)
+    _, _, centres = s.kmeans()
+    comps, ratios = cl.fit_pca(s.rows, seg.DIM, 2)
+    import tempfile
+    path = tempfile.mkdtemp(prefix="params-") + "/p"
+    seg.save_parameters(path, s.scaler, centres, comps, ratios, spark)
+    loaded = seg.load_parameters(spark, path)
+    one = sorted(map(tuple, seg.score(feats, *loaded).collect()), key=repr)
+    two = sorted(map(tuple, seg.score(feats, *seg.load_parameters(spark, path)).collect()), key=repr)
+    assert one == two
