@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from martlake.plans import cleaning
 from martlake.schemas import PRODUCT_NUMERIC
-from martlake.session import scratch_path
+from martlake.session import materialize, scratch_path
 from martlake.sources.export import write_csv
 from martlake.sources.tables import read_source
 
@@ -39,7 +39,7 @@ def impute_category_from_donors(spark, source_dir):
 
 def clean_products(spark, source_dir):
     """The full product repair, written as CSV with a header."""
-    cleaned = cleaning.clean_products(_products(spark, source_dir)).checkpoint(eager=True)
+    cleaned = materialize(cleaning.clean_products(_products(spark, source_dir)), "clean_products")
     write_csv(cleaned, scratch_path(spark, "clean_products"))
     return cleaned
 

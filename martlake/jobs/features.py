@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake.plans import features as fx
-from martlake.session import scratch_path
+from martlake.session import materialize, scratch_path
 from martlake.sources.export import write_csv
 from martlake.sources.tables import read_sources
 
@@ -55,6 +55,6 @@ def freight_features(spark, source_dir):
 
 def customer_features(spark, source_dir):
     """Build the feature table, write it as CSV with a header, return it."""
-    table = feature_table(spark, source_dir).checkpoint(eager=True)
+    table = materialize(feature_table(spark, source_dir), "customer_features")
     write_csv(table, scratch_path(spark, "customer_features"))
     return table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from martlake.jobs.star import staged_sources
 from martlake.plans import star
-from martlake.session import scratch_path
+from martlake.session import materialize, scratch_path
 from martlake.streaming.fact_stream import run_fact_stream
 from martlake.streaming.monthly_counts import run_monthly_counts
 
@@ -21,7 +21,7 @@ def stream_fact_sales_append(spark, source_dir):
     attributes = star.order_attributes(staged["purchase_orders"], star.payment_summary(staged["order_payments"]))
     d_customer = star.dim_customer(staged["order_customers"])
     d_info = star.dim_order_info(attributes)
-    keys = star.order_keys(attributes, d_customer, d_info).checkpoint(eager=True)
+    keys = materialize(star.order_keys(attributes, d_customer, d_info), "order_keys")
     root = scratch_path(spark, "fact_stream")
     return run_fact_stream(spark, file_pattern(source_dir, "order_items"), keys,
                            star.dim_product(staged["products"]), star.dim_seller(staged["sellers"]),

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from martlake.session import materialize
+
 VEC = "_x"
 
 
@@ -217,12 +219,12 @@ def birch_subclusters(df: DataFrame, threshold: float = 0.5, cap: int = 300, col
     cfs = df.select(F.lit(1.0).alias("n"), F.col(col).alias("ls"),
                     F.aggregate(F.col(col), F.lit(0.0), lambda a, x: a + x * x).alias("ss"))
     th = threshold
-    current = cfs.mapInPandas(summarise(th), _CF_SCHEMA).checkpoint(eager=True)
+    current = materialize(cfs.mapInPandas(summarise(th), _CF_SCHEMA), "birch")
     count = current.count()
     parts = current.rdd.getNumPartitions()
     while count > cap:
         parts = max(1, parts // 2)
-        merged = current.coalesce(parts).mapInPandas(summarise(th), _CF_SCHEMA).checkpoint(eager=True)
+        merged = materialize(current.coalesce(parts).mapInPandas(summarise(th), _CF_SCHEMA), "birch")
         new_count = merged.count()
         if new_count >= count and parts == 1:
             th *= 2.0

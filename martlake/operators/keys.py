@@ -10,30 +10,48 @@ set by the partition count) become offsets, and a broadcast join adds them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import col_
-from martlake.session import checkpoint_root
+from martlake.session import checkpoint_root, materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
+# Inputs of at most this many rows (counted first) are numbered in one sorted
+# task; larger ones take the range-partitioned path.
+SINGLE_TASK_ROWS = 1_000_000
 
-def dense_keys(df: DataFrame, order_cols, key_name: str, num_partitions: int | None = None) -> DataFrame:
+
+def dense_keys(df: DataFrame, order_cols, key_name: str, num_partitions: int | None = None,
+               single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``key_name`` numbering rows 1..n ascending by ``order_cols``, nulls last.
 
     ``order_cols`` should order the rows totally (dimension rows are distinct on
-    them); the key column comes first in the output.
+    them); the key column comes first in the output. The row count decides the
+    plan: a checked small input is sorted and numbered in one task, anything
+    larger is range-partitioned and numbered with per-partition offsets.
     """
+    order = [col_(c).asc_nulls_last() for c in order_cols]
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if rows.count() <= single_task_rows:
+        numbered = rows.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        return numbered.select(key_name, *[F.col(c) for c in df.columns])
+    return _range_keys(rows, order, key_name, num_partitions)
+
+
+def _range_keys(df: DataFrame, order, key_name: str, num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [col_(c).asc_nulls_last() for c in order_cols]
     numbered = (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    )
+    numbered = (
+        materialize(numbered, "keys")
         .withColumn("_part", F.shiftright("_row_id", _POSITION_BITS))
         .withColumn("_pos", F.col("_row_id").bitwiseAND((1 << _POSITION_BITS) - 1))
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.session import checkpoint_root
+from martlake.session import checkpoint_root, materialize
 
 
 def long_values(df: DataFrame, value_cols, group_cols=()) -> DataFrame:
@@ -39,11 +39,9 @@ def value_spans(long_df: DataFrame, keys) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = long_df.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col("_v").asc()]
-    ranked = (
+    ranked = materialize(
         counts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+        .withColumn("_part", F.spark_partition_id()), "spans")
     # Running count inside each (partition, group) slice, then offsets of earlier slices.
     within = Window.partitionBy("_part", *keys).orderBy("_v") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,7 +3,9 @@
 Each cube is one four-dimension group-by over the fact joined to its
 dimensions (partial aggregation before the shuffle, so hot cells such as the
 null-key cell cost no more than any other), a top-k by the cell average and a
-threshold against the largest surviving support.
+threshold against the largest surviving support. The cells (one row per
+combination, far fewer than facts) are written once, so the top-k and the
+maximum read them instead of re-running the star joins.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.operators.iceberg import iceberg, rollup_axis, validate_min_sup
+from martlake.session import materialize
 
 SALES_DIMS = ["year", "payment_type", "customer_state", "product_category_name"]
 LOGISTICS_DIMS = ["year", "seller_state", "customer_state", "product_category_name"]
@@ -43,7 +46,8 @@ def sales_cells(star: dict[str, DataFrame]) -> DataFrame:
 def sales_cube(star: dict[str, DataFrame], min_sup: float | None = 0.2, k: int | None = 500) -> DataFrame:
     """Iceberg sales cube: top-k by average line value, threshold on revenue."""
     validate_min_sup(min_sup)
-    return iceberg(sales_cells(star), "total_revenue", min_sup, k, "avg_item_value", SALES_DIMS)
+    cells = materialize(sales_cells(star), "sales_cells")
+    return iceberg(cells, "total_revenue", min_sup, k, "avg_item_value", SALES_DIMS)
 
 
 def logistics_cells(star: dict[str, DataFrame]) -> DataFrame:
@@ -67,7 +71,8 @@ def logistics_cells(star: dict[str, DataFrame]) -> DataFrame:
 def logistics_cube(star: dict[str, DataFrame], min_sup: float | None = 0.1, k: int | None = 500) -> DataFrame:
     """Iceberg logistics-risk cube: top-k by mean freight, threshold on late orders."""
     validate_min_sup(min_sup)
-    return iceberg(logistics_cells(star), "late_orders", min_sup, k, "avg_freight", LOGISTICS_DIMS)
+    cells = materialize(logistics_cells(star), "logistics_cells")
+    return iceberg(cells, "late_orders", min_sup, k, "avg_freight", LOGISTICS_DIMS)
 
 
 def sales_by_state(cube: DataFrame, n: int = 12) -> DataFrame:

@@ -23,9 +23,13 @@ O_ORDER = ["order_purchase_timestamp", "order_id"]
 
 
 def delivered_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """O rows: distinct orders whose trimmed status is 'delivered', with their customer record."""
-    o = orders.dropDuplicates().where(strip_spaces("order_status") == "delivered")
-    return o.join(customers.dropDuplicates(), "customer_id", "inner")
+    """O rows: orders whose trimmed status is 'delivered', with their customer record.
+
+    Orders and customer records carry a unique key, so they hold no exact
+    repeats to remove; lines and payments may, and are de-duplicated.
+    """
+    o = orders.where(strip_spaces("order_status") == "delivered")
+    return o.join(customers, "customer_id", "inner")
 
 
 def with_payments(o_rows: DataFrame, payments: DataFrame) -> DataFrame:
@@ -37,7 +41,7 @@ def with_lines(op_rows: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     """OPI rows: OP rows left-joined to the order's distinct lines and their products."""
     lines = items.dropDuplicates().select(
         "order_id", "order_item_id", "product_id", "price", "freight_value")
-    prods = products.dropDuplicates().select("product_id", "product_category_name")
+    prods = products.select("product_id", "product_category_name")
     return op_rows.join(lines, "order_id", "left").join(prods, "product_id", "left")
 
 

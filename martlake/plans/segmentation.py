@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martlake.functions.columns import round_half_even
 from martlake.operators import clustering as cl
 from martlake.schemas import NUMERIC_FEATURES
-from martlake.session import checkpoint_root
+from martlake.session import checkpoint_root, materialize
 
 K = 3
 SEED = 42
@@ -27,32 +27,35 @@ class Segmentation:
 
     def __init__(self, features: DataFrame, scaler: cl.Scaler | None = None):
         checkpoint_root(features.sparkSession)
-        self.scaler = scaler or cl.fit_scaler(features, NUMERIC_FEATURES)
         # A layout that depends only on the rows (hash partitions, sorted within),
-        # so seeded fits see the same partitions in the same order on every run.
+        # so seeded fits see the same partitions in the same order on every run;
+        # materialised once, before the scaler and the fits read it.
         parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         cols = features.columns
-        self.rows = cl.with_vector(features.repartition(parts, *cols).sortWithinPartitions(*cols), self.scaler) \
-            .withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+        base = features.repartition(parts, *cols).sortWithinPartitions(*cols) \
+            .withColumn("_id", F.monotonically_increasing_id())
+        base = materialize(base, "segmentation")
+        self.scaler = scaler or cl.fit_scaler(base, NUMERIC_FEATURES)
+        self.rows = cl.with_vector(base, self.scaler)
         self._kmeans = None
 
     def kmeans(self):
         """(labelled rows, model, centres) of k-means with k=3, seed 42."""
         if self._kmeans is None:
             model, centres = cl.fit_kmeans(self.rows, K, SEED, 300)
-            labelled = self.rows.withColumn("cluster", cl.nearest_centre(centres)).checkpoint(eager=True)
+            labelled = materialize(self.rows.withColumn("cluster", cl.nearest_centre(centres)), "segments")
             self._kmeans = (labelled, model, centres)
         return self._kmeans
 
     def minibatch(self):
         centres = cl.minibatch_kmeans(self.rows, K, 1024, SEED)
-        return self.rows.withColumn("cluster", cl.nearest_centre(centres)).checkpoint(eager=True), centres
+        return materialize(self.rows.withColumn("cluster", cl.nearest_centre(centres)), "segments"), centres
 
     def birch(self, threshold: float = 0.5):
         subs = cl.birch_subclusters(self.rows, threshold)
         labels = cl.ward_merge(subs, K)
         centres = [s[1] / s[0] for s in subs]
-        labelled = cl.assign_nearest(self.rows, centres, labels).checkpoint(eager=True)
+        labelled = materialize(cl.assign_nearest(self.rows, centres, labels), "segments")
         return labelled, subs, labels
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martlake.operators.keys import dense_keys
 from martlake.schemas import STAR_TABLES
-from martlake.session import checkpoint_root
+from martlake.session import checkpoint_root, materialize
 from martlake.sources.snapshots import exists, list_dir
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def _load_dimension(spark, root, name, batch: DataFrame):
     key, natural, order = DIMENSIONS[name]
     stored = read_table(spark, root, name)
     if key == natural[0]:
-        new_rows = batch.join(stored.select(key), key, "left_anti").checkpoint(eager=True)
+        new_rows = materialize(batch.join(stored.select(key), key, "left_anti"), "load")
         mapping = batch.select(F.col(key).alias("_batch_key"), F.col(key).alias("_stored_key"))
     else:
         known = stored.select(*[F.col(c).alias(f"_s_{c}") for c in natural], F.col(key).alias("_stored_key"))
@@ -76,11 +76,13 @@ def _load_dimension(spark, root, name, batch: DataFrame):
         fresh = batch.join(known, cond, "left_anti").drop(key)
         top = stored.select(F.coalesce(F.max(key), F.lit(0))).first()[0]
         numbered = dense_keys(fresh, order, key)
-        new_rows = numbered.withColumn(key, F.col(key) + F.lit(int(top))).select(*stored.columns).checkpoint(eager=True)
+        new_rows = materialize(numbered.withColumn(key, F.col(key) + F.lit(int(top))).select(*stored.columns), "load")
         new_keyed = new_rows.select(*[F.col(c).alias(f"_n_{c}") for c in natural], F.col(key).alias("_stored_key"))
         cond_new = reduce(lambda a, b: a & b, [batch[c].eqNullSafe(new_keyed[f"_n_{c}"]) for c in natural])
         fresh_map = batch.join(new_keyed, cond_new, "inner").select(F.col(key).alias("_batch_key"), "_stored_key")
         mapping = matched.unionByName(fresh_map)
+    # The key map reads the stored table, so it is fixed before that table grows.
+    mapping = materialize(mapping, "key_map")
     new_rows.select(*stored.columns).write.mode("append").parquet(table_path(root, name))
     return new_rows.count(), mapping
 
@@ -100,7 +102,7 @@ def load_star(spark: SparkSession, root: str, star: dict[str, DataFrame]) -> Dat
         fact = fact.join(m, col, "left").drop(col).withColumnRenamed("_stored_key", col)
     fact = fact.select(*star["fact_sales"].columns)
     stored_keys = read_table(spark, root, "fact_sales").select(*FACT_KEY).distinct()
-    new_facts = fact.join(stored_keys, FACT_KEY, "left_anti").checkpoint(eager=True)
+    new_facts = materialize(fact.join(stored_keys, FACT_KEY, "left_anti"), "load")
     new_facts.write.mode("append").parquet(table_path(root, "fact_sales"))
     inserted["fact_sales"] = new_facts.count()
     log.info("loaded fact_sales: %d new rows", inserted["fact_sales"])

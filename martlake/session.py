@@ -57,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the plan once
+    (a reliable RDD checkpoint of uncached data computes it twice) and keeps
+    the data columnar. Later reads see a fixed result even if executors are lost.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -103,3 +103,21 @@ def test_sample_is_repeatable_and_whole(spark, odd_dir):
     assert rows_a == rows_b
     total = jobs.feature_table(spark, odd_dir).count()
     assert len(rows_a) == min(3000, total)
+
+
+def test_spearman_with_pair_specific_nulls_matches_pandas(spark):
+    rng = np.random.default_rng(5)
+    n = 60
+    a = rng.integers(0, 6, n).astype(float)
+    b = a * 2 + rng.normal(0, 3, n).round(0)
+    c = rng.normal(0, 1, n)
+    b[::7] = np.nan
+    c[::5] = np.nan
+    pdf = pd.DataFrame({"a": a, "b": b, "c": c})
+    df = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in row) for row in pdf.to_numpy()],
+                               "a double, b double, c double")
+    got = {(r.feature_a, r.feature_b): r.correlation for r in st.spearman(df, ["a", "b", "c"]).collect()}
+    want = pdf.corr(method="spearman")
+    for x in "abc":
+        for y in "abc":
+            assert got[(x, y)] == pytest.approx(want.loc[x, y], abs=1e-9)

@@ -53,3 +53,12 @@ def test_min_sup_out_of_range_fails(spark, sf_small):
     from martlake.plans import cubes
     with pytest.raises(ValueError):
         cubes.sales_cube({}, 0.05, 10)
+
+
+def test_range_partitioned_keys_equal_single_task_keys(spark, odd_dir):
+    from martlake.operators.keys import dense_keys
+    from martlake.jobs.star import _stage_one
+    rows = _stage_one(spark, odd_dir, "order_customers").select("customer_id", "customer_city").distinct()
+    one = dense_keys(rows, rows.columns, "k")
+    many = dense_keys(rows, rows.columns, "k", num_partitions=7, single_task_rows=0)
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
