@@ -19,8 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators.staging import drop_incomplete, trim_strings
+from martlake.plans.star_sql import FACT_SALES_SQL
 from martlake.schemas import SOURCE_SCHEMAS
 
+# Once the stream has read every line, the fact table equals the batch build.
+STREAM_FACT_SALES_RESULT_SQL = FACT_SALES_SQL
+
 FACT_COLUMNS = ["order_id", "order_id_item", "date_key", "customer_key", "product_key", "seller_key",
                 "order_info_key", "price", "freight_value", "total_item_value"]
 

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import utc_date
+from martlake.plans.quality_sql import MONTHLY_ORDER_COUNTS_SQL
 from martlake.schemas import SOURCE_SCHEMAS
 
+# Once the stream has read every order, the counts equal the batch monthly counts.
+STREAM_MONTHLY_ORDER_COUNTS_RESULT_SQL = MONTHLY_ORDER_COUNTS_SQL
+
 
 def monthly_counts(orders: DataFrame) -> DataFrame:
     month = F.date_format(utc_date("order_purchase_timestamp"), "yyyy-MM")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same, rows_of_spark
 from martlake.jobs import star as star_jobs
 from martlake.jobs import warehouse as jobs
-from martlake.plans import etl, star_sql, warehouse
+from martlake.plans import etl, star_sql, warehouse, warehouse_sql
 from martlake.sources import snapshots
 
 
@@ -93,3 +93,13 @@ def test_stage_inventory_lists_stages(spark, odd_dir):
     stages = {r.stage for r in rows}
     assert {"source", "snapshots", "star", "warehouse"} <= stages
     assert all(r.files > 0 and r.total_bytes > 0 for r in rows)
+
+
+@pytest.mark.parametrize("job,query", [
+    (jobs.extract_source_snapshots, warehouse_sql.EXTRACT_SOURCE_SNAPSHOTS_SQL),
+    (jobs.load_warehouse_incremental, warehouse_sql.LOAD_WAREHOUSE_INCREMENTAL_SQL),
+    (jobs.warehouse_table_counts, warehouse_sql.WAREHOUSE_TABLE_COUNTS_SQL),
+    (jobs.warehouse_foreign_key_check, warehouse_sql.WAREHOUSE_FOREIGN_KEY_CHECK_SQL),
+], ids=["extract", "load", "counts", "foreign_keys"])
+def test_reports_match_reference_sql(spark, odd_dir, job, query):
+    assert_same(job(spark, odd_dir), odd_dir, query)
