@@ -174,23 +174,41 @@ def _kmeans_pp(x: np.ndarray, k: int, rng) -> np.ndarray:
 
 
 def _leader_pass(points: np.ndarray, weights: np.ndarray, sq: np.ndarray, threshold: float, cap: int):
-    """Greedy subcluster summaries (n, linear sum, square sum) with a radius threshold."""
-    n_list, ls_list, ss_list, cents = [], [], [], []
-    for p, w, s in zip(points, weights, sq):
-        if cents:
-            c = np.asarray(cents)
-            d = np.sqrt(((c - p / w) ** 2).sum(1))
+    """Greedy subcluster summaries (n, linear sum, square sum) within a radius threshold.
+
+    When more than ``cap`` subclusters form, the threshold doubles and the
+    summaries built so far are re-absorbed (the BIRCH rebuild step), so a
+    task never holds more than ``cap`` of them.
+    """
+    n_list, ls_list, ss_list = [], [], []
+    cents = np.zeros((0, points.shape[1]))
+    th = threshold
+
+    def absorb(p, w, s):
+        nonlocal cents
+        if len(n_list):
+            d = np.sqrt(((cents - p / w) ** 2).sum(1))
             j = int(d.argmin())
-            if d[j] <= threshold:
+            if d[j] <= th:
                 n_list[j] += w
                 ls_list[j] = ls_list[j] + p
                 ss_list[j] += s
                 cents[j] = ls_list[j] / n_list[j]
-                continue
+                return
         n_list.append(w)
         ls_list.append(p.copy())
         ss_list.append(s)
-        cents.append(p / w)
+        cents = np.vstack([cents, p / w])
+
+    for p, w, s in zip(points, weights, sq):
+        absorb(p, w, s)
+        while len(n_list) > cap:
+            th *= 2.0
+            old = list(zip(ls_list, n_list, ss_list))
+            n_list.clear(), ls_list.clear(), ss_list.clear()
+            cents = np.zeros((0, points.shape[1]))
+            for lp, lw, ls in old:
+                absorb(lp, lw, ls)
     return n_list, ls_list, ss_list
 
 
@@ -201,34 +219,37 @@ _CF_SCHEMA = StructType([StructField("n", DoubleType()), StructField("ls", Array
 def birch_subclusters(df: DataFrame, threshold: float = 0.5, cap: int = 300, col: str = VEC) -> list:
     """Distributed BIRCH summaries: per-partition subclusters, merged in rounds.
 
-    Each round summarises its input per partition (no shuffle), then halves
-    the partition count; the threshold doubles whenever a round does not
-    shrink the summary count, until at most ``cap`` remain. Only that capped
-    set is collected.
+    The first pass summarises each partition (no shuffle); each later round
+    halves the partition count and re-summarises. A task that would exceed
+    ``cap`` subclusters raises its threshold (the BIRCH rebuild), so the
+    single final partition holds at most ``cap``, and only that capped set
+    is collected.
     """
     def summarise(th):
         def run(batches):
+            n, ls, ss = [], [], []
             for pdf in batches:
-                pts = np.asarray(pdf["ls"].tolist(), dtype=float)
-                if len(pts) == 0:
+                if pdf.empty:
                     continue
-                n, ls, ss = _leader_pass(pts, pdf["n"].to_numpy(), pdf["ss"].to_numpy(), th, cap)
-                yield pd.DataFrame({"n": n, "ls": [v.tolist() for v in ls], "ss": ss})
+                # Carry this partition's summaries into the next Arrow batch.
+                pts = np.vstack([np.asarray(ls, dtype=float).reshape(len(ls), -1),
+                                 np.asarray(pdf["ls"].tolist(), dtype=float)]) if ls else \
+                    np.asarray(pdf["ls"].tolist(), dtype=float)
+                w = np.concatenate([np.asarray(n, dtype=float), pdf["n"].to_numpy()])
+                q = np.concatenate([np.asarray(ss, dtype=float), pdf["ss"].to_numpy()])
+                n, ls, ss = _leader_pass(pts, w, q, th, cap)
+            if n:
+                yield pd.DataFrame({"n": n, "ls": [np.asarray(v).tolist() for v in ls], "ss": ss})
         return run
 
     cfs = df.select(F.lit(1.0).alias("n"), F.col(col).alias("ls"),
                     F.aggregate(F.col(col), F.lit(0.0), lambda a, x: a + x * x).alias("ss"))
-    th = threshold
-    current = materialize(cfs.mapInPandas(summarise(th), _CF_SCHEMA), "birch")
-    count = current.count()
+    current = materialize(cfs.mapInPandas(summarise(threshold), _CF_SCHEMA), "birch")
     parts = current.rdd.getNumPartitions()
-    while count > cap:
+    # Each round merges pairs of partitions; every task holds at most 2 x cap summaries.
+    while parts > 1:
         parts = max(1, parts // 2)
-        merged = materialize(current.coalesce(parts).mapInPandas(summarise(th), _CF_SCHEMA), "birch")
-        new_count = merged.count()
-        if new_count >= count and parts == 1:
-            th *= 2.0
-        current, count = merged, new_count
+        current = materialize(current.coalesce(parts).mapInPandas(summarise(threshold), _CF_SCHEMA), "birch")
     return [(r.n, np.asarray(r.ls), r.ss) for r in current.collect()]
 
 
@@ -319,6 +340,47 @@ def distance_sums(rows: DataFrame, points: DataFrame, k: int, block_rows: int =
                                  *[F.sum(f"_cnt{j}").alias(f"cnt{j}") for j in range(k)])
 
 
+def sample_distance_sums(sample: DataFrame, points: DataFrame, k: int, col: str = VEC,
+                         label: str = "cluster", key: str = "_id") -> DataFrame:
+    """Distance sums from each row of a bounded sample to every point, per cluster.
+
+    The sample (its size is a parameter, e.g. 20000 rows) is collected once
+    and shipped with the task closure; each partition of ``points`` adds its
+    distances in NumPy and emits one partial row per sample row, and a
+    group-by on the sample id adds the partials. Points are never replicated.
+    """
+    rows = sample.select(key, col).collect()
+    ids = np.asarray([r[key] for r in rows], dtype="int64")
+    x = np.asarray([r[col] for r in rows], dtype=float).reshape(len(rows), -1)
+    fields = [StructField(key, LongType())] + [StructField(f"_sum{j}", DoubleType()) for j in range(k)] \
+        + [StructField(f"_cnt{j}", LongType()) for j in range(k)]
+    xsq = (x * x).sum(1)[:, None]
+
+    def partial(batches):
+        sums = np.zeros((len(x), k))
+        cnts = np.zeros(k, dtype="int64")
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            y = np.asarray(pdf[col].tolist(), dtype=float)
+            lab = pdf[label].to_numpy()
+            dist = np.sqrt(np.maximum(xsq + (y * y).sum(1)[None, :] - 2 * x @ y.T, 0.0))
+            for j in range(k):
+                m = lab == j
+                if m.any():
+                    sums[:, j] += dist[:, m].sum(1)
+                    cnts[j] += int(m.sum())
+        out = {key: ids}
+        for j in range(k):
+            out[f"_sum{j}"] = sums[:, j]
+            out[f"_cnt{j}"] = np.full(len(x), cnts[j], dtype="int64")
+        yield pd.DataFrame(out)
+
+    partials = points.select(col, label).mapInPandas(partial, StructType(fields))
+    return partials.groupBy(key).agg(*[F.sum(f"_sum{j}").alias(f"sum{j}") for j in range(k)],
+                                     *[F.sum(f"_cnt{j}").alias(f"cnt{j}") for j in range(k)])
+
+
 def silhouette_values(rows: DataFrame, sums: DataFrame, k: int, label: str = "cluster", key: str = "_id") -> DataFrame:
     """Per-row silhouette from distance sums: (b - a) / max(a, b); 0 in a one-row cluster."""
     joined = rows.select(key, label).join(sums, key)

@@ -86,9 +86,12 @@ def silhouette(labelled: DataFrame, sample_rows: int | None = None, seed: int =
     still measured against all rows)."""
     rows = labelled
     if sample_rows is not None:
-        rank = F.xxhash64(F.lit(seed), F.col("_id"), *[F.col(c) for c in NUMERIC_FEATURES])
+        # Seeded uniform sample by a hash of the row's content (not its position).
+        rank = F.xxhash64(F.lit(seed), *[F.col(c) for c in labelled.columns if not c.startswith("_")])
         rows = labelled.withColumn("_r", rank).orderBy("_r", "_id").limit(sample_rows).drop("_r")
-    sums = cl.distance_sums(rows, labelled, K)
+        sums = cl.sample_distance_sums(rows, labelled, K)
+    else:
+        sums = cl.distance_sums(rows, labelled, K)
     values = cl.silhouette_values(rows, sums, K)
     out = values.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("sampled_rows"))
     return out if sample_rows is not None else out.select("silhouette")

@@ -144,3 +144,23 @@ def test_scoring_saved_parameters_twice_is_identical(spark, odd_dir):
     one = sorted(map(tuple, seg.score(feats, *loaded).collect()), key=repr)
     two = sorted(map(tuple, seg.score(feats, *seg.load_parameters(spark, path)).collect()), key=repr)
     assert one == two
+
+
+def test_sampled_distance_sums_equal_blocked_ones(spark):
+    rng = np.random.default_rng(11)
+    x = np.vstack([rng.normal(0, 1, (30, 2)), rng.normal(5, 1, (25, 2))])
+    labels = [0] * 30 + [1] * 25
+    df = labelled_points(spark, x, labels).repartition(3)
+    blocked = {r._id: r for r in cl.distance_sums(df, df, 2, block_rows=8).collect()}
+    sampled = {r._id: r for r in cl.sample_distance_sums(df, df, 2).collect()}
+    assert set(blocked) == set(sampled)
+    for i, r in blocked.items():
+        assert sampled[i].sum0 == pytest.approx(r.sum0) and sampled[i].cnt1 == r.cnt1
+
+
+def test_birch_caps_subclusters(spark):
+    rng = np.random.default_rng(2)
+    df = spark.createDataFrame([(i, [float(v) for v in rng.normal(0, 5, 3)]) for i in range(400)],
+                               "_id long, _x array<double>").repartition(4)
+    subs = cl.birch_subclusters(df, threshold=0.01, cap=20)
+    assert len(subs) <= 20 and sum(s[0] for s in subs) == 400
