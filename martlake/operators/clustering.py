@@ -310,10 +310,11 @@ def distance_sums(rows: DataFrame, points: DataFrame, k: int, block_rows: int =
     n_rows, n_points = rows.count(), points.count()
     rb = max(1, math.ceil(n_rows / block_rows))
     pb = max(1, math.ceil(n_points / block_rows))
-    r = rows.select(key, label, col, F.pmod(F.xxhash64(key), F.lit(rb)).alias("_rb")) \
-        .withColumn("_pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1))))
-    p = points.select(label, col, F.pmod(F.xxhash64(key), F.lit(pb)).alias("_pb")) \
-        .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1))))
+    # Both sides carry (_rb, _pb) as longs, so equal block pairs hash to the same task.
+    r = rows.select(key, label, col, F.pmod(F.xxhash64(key), F.lit(rb)).cast("long").alias("_rb")) \
+        .withColumn("_pb", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)).cast("array<long>")))
+    p = points.select(label, col, F.pmod(F.xxhash64(key), F.lit(pb)).cast("long").alias("_pb")) \
+        .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1)).cast("array<long>")))
     fields = [StructField(key, LongType())] + [StructField(f"_sum{j}", DoubleType()) for j in range(k)] \
         + [StructField(f"_cnt{j}", LongType()) for j in range(k)]
 
@@ -341,7 +342,7 @@ def distance_sums(rows: DataFrame, points: DataFrame, k: int, block_rows: int =
 
 
 def sample_distance_sums(sample: DataFrame, points: DataFrame, k: int, col: str = VEC,
-                         label: str = "cluster", key: str = "_id") -> DataFrame:
+                         label: str = "cluster", key: str = "_id", chunk: int = 1024) -> DataFrame:
     """Distance sums from each row of a bounded sample to every point, per cluster.
 
     The sample (its size is a parameter, e.g. 20000 rows) is collected once
@@ -362,14 +363,16 @@ def sample_distance_sums(sample: DataFrame, points: DataFrame, k: int, col: str
         for pdf in batches:
             if pdf.empty:
                 continue
-            y = np.asarray(pdf[col].tolist(), dtype=float)
-            lab = pdf[label].to_numpy()
-            dist = np.sqrt(np.maximum(xsq + (y * y).sum(1)[None, :] - 2 * x @ y.T, 0.0))
-            for j in range(k):
-                m = lab == j
-                if m.any():
-                    sums[:, j] += dist[:, m].sum(1)
-                    cnts[j] += int(m.sum())
+            y_all = np.asarray(pdf[col].tolist(), dtype=float)
+            lab_all = pdf[label].to_numpy()
+            for start in range(0, len(y_all), chunk):
+                y, lab = y_all[start:start + chunk], lab_all[start:start + chunk]
+                dist = np.sqrt(np.maximum(xsq + (y * y).sum(1)[None, :] - 2 * x @ y.T, 0.0))
+                for j in range(k):
+                    m = lab == j
+                    if m.any():
+                        sums[:, j] += dist[:, m].sum(1)
+                        cnts[j] += int(m.sum())
         out = {key: ids}
         for j in range(k):
             out[f"_sum{j}"] = sums[:, j]

@@ -164,3 +164,13 @@ def test_birch_caps_subclusters(spark):
                                "_id long, _x array<double>").repartition(4)
     subs = cl.birch_subclusters(df, threshold=0.01, cap=20)
     assert len(subs) <= 20 and sum(s[0] for s in subs) == 400
+
+
+def test_blocked_sums_with_many_blocks_match_brute_force(spark):
+    rng = np.random.default_rng(13)
+    x = np.vstack([rng.normal(0, 1, (150, 2)), rng.normal(3, 1, (120, 2))])
+    labels = [0] * 150 + [1] * 120
+    df = labelled_points(spark, x, labels).repartition(5)
+    sums = cl.distance_sums(df, df, 2, block_rows=10)
+    got = cl.silhouette_values(df, sums, 2).agg(F.avg("s")).first()[0]
+    assert got == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
