@@ -10,12 +10,17 @@ task is bounded by the partition size, not by the group.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.session import checkpoint_root, materialize
 
 
+# Up to this many distinct (group, value) pairs, quantiles use one exact aggregation.
+SMALL_DISTINCT_VALUES = 1_000_000
+
+
 def long_values(df: DataFrame, value_cols, group_cols=()) -> DataFrame:
     """Stack value columns into (group..., _col, _v) rows, nulls dropped."""
     parts = F.explode(F.array(*[
@@ -59,15 +64,28 @@ def value_spans(long_df: DataFrame, keys) -> DataFrame:
                          (F.col("s._off") + F.col("l._upto")).alias("_hi"))
 
 
-def exact_quantiles(df: DataFrame, value_cols, probs, group_cols=()) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_cols, probs, group_cols=(),
+                    max_distinct_values: int = SMALL_DISTINCT_VALUES) -> DataFrame:
     """One row per (group..., column) with ``n`` and one column ``q_<i>`` per prob.
 
     Quantile p is the linear interpolation between the sorted values at
-    positions floor((n-1)p) and ceil((n-1)p), 0-based.
+    positions floor((n-1)p) and ceil((n-1)p), 0-based. The distinct
+    (group, value) pairs are counted first: up to ``max_distinct_values`` the
+    built-in exact percentile runs in one aggregation, beyond it the
+    range-partitioned rank intervals are used.
     """
     group_cols = list(group_cols)
     keys = group_cols + ["_col"]
-    spans = value_spans(long_values(df, value_cols, group_cols), keys)
+    long = long_values(df, value_cols, group_cols)
+    counts = long.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    if counts.count() <= max_distinct_values:
+        # Checked small: the built-in exact percentile over (value, count) pairs,
+        # whose buffer holds at most that many distinct values.
+        out = counts.groupBy(*keys).agg(
+            F.sum("_n").alias("n"),
+            *[F.percentile(F.col("_v"), float(p), F.col("_n")).alias(f"q_{i}") for i, p in enumerate(probs)])
+        return out.withColumnRenamed("_col", "column_name")
+    spans = value_spans(long, keys)
     totals = spans.select(*keys, "n").distinct()
     wanted = totals.select(*keys, "n", F.explode(F.array(*[
         F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)

@@ -58,3 +58,19 @@ def test_nullity_correlation_and_linkage(spark):
     assert corr[("a", "b")] == pytest.approx(0.57735, abs=1e-5)
     link = profiling.nullity_linkage(df, df.columns).collect()
     assert link[0].left_group == "a" and link[0].right_group == "b" and link[-1].size == 3
+
+
+def test_both_quantile_paths_agree(spark, odd_dir):
+    from martlake.operators.quantiles import exact_quantiles
+    from martlake.schemas import PRODUCT_NUMERIC
+    from martlake.sources.tables import read_source
+    products = read_source(spark, odd_dir, "products")
+    small = {(r.product_category_name, r.column_name): r for r in exact_quantiles(
+        products, PRODUCT_NUMERIC, [0.25, 0.5, 0.9], ["product_category_name"]).collect()}
+    large = {(r.product_category_name, r.column_name): r for r in exact_quantiles(
+        products, PRODUCT_NUMERIC, [0.25, 0.5, 0.9], ["product_category_name"], max_distinct_values=0).collect()}
+    assert set(small) == set(large)
+    for key, r in small.items():
+        assert r.n == large[key].n
+        for q in ("q_0", "q_1", "q_2"):
+            assert r[q] == pytest.approx(large[key][q], abs=1e-9)
