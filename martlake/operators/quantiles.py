@@ -30,11 +30,13 @@ def long_values(df: DataFrame, value_cols, group_cols=()) -> DataFrame:
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
-def value_spans(long_df: DataFrame, keys) -> DataFrame:
+def value_spans(long_df: DataFrame, keys, max_distinct_values: int = SMALL_DISTINCT_VALUES) -> DataFrame:
     """Rank intervals of the distinct values of ``_v`` within each ``keys`` group.
 
     Returns (keys..., _v, n, _lo, _hi): the value occupies 0-based sorted
-    positions _lo .. _hi - 1 among the group's n values. Built from range-
+    positions _lo .. _hi - 1 among the group's n values. Up to
+    ``max_distinct_values`` distinct (group, value) pairs (counted first) a
+    windowed running count is used; beyond it the spans come from range-
     partitioned value counts, running counts per partition slice and slice
     offsets, so no group is gathered into a single task.
     """
@@ -42,7 +44,13 @@ def value_spans(long_df: DataFrame, keys) -> DataFrame:
     checkpoint_root(spark)
     keys = list(keys)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = long_df.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = long_df.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    if counts.count() <= max_distinct_values:
+        # Checked small: one running count per group over its sorted distinct values.
+        upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_v")
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return counts.select(*keys, "_v", F.sum("_n").over(Window.partitionBy(*keys)).alias("n"),
+                             (upto - F.col("_n")).alias("_lo"), upto.alias("_hi"))
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col("_v").asc()]
     ranked = materialize(
         counts.repartitionByRange(parts, *order).sortWithinPartitions(*order)

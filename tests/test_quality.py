@@ -74,3 +74,13 @@ def test_both_quantile_paths_agree(spark, odd_dir):
         assert r.n == large[key].n
         for q in ("q_0", "q_1", "q_2"):
             assert r[q] == pytest.approx(large[key][q], abs=1e-9)
+
+
+def test_both_rank_span_paths_agree(spark, odd_dir):
+    from martlake.operators.quantiles import long_values, value_spans
+    from martlake.schemas import PRODUCT_NUMERIC
+    from martlake.sources.tables import read_source
+    long = long_values(read_source(spark, odd_dir, "products"), PRODUCT_NUMERIC)
+    a = sorted(map(tuple, value_spans(long, ["_col"]).collect()), key=repr)
+    b = sorted(map(tuple, value_spans(long, ["_col"], max_distinct_values=0).collect()), key=repr)
+    assert a == b
