@@ -6,9 +6,8 @@ Parquet file per source table, and returns a DataFrame.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.plans import cubes, star
 from martlake.schemas import SOURCE_KEYS, STAR_TABLES
@@ -16,8 +15,6 @@ from martlake.operators.staging import stage
 from martlake.session import scratch_path
 from martlake.sources.tables import read_source, read_sources
 
-log = logging.getLogger(__name__)
-
 
 def staged_sources(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
     return {n: t.df for n, t in star.stage_sources(read_sources(spark, source_dir, names)).items()}
@@ -106,7 +103,6 @@ def write_star(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
 def star_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows) for the six star tables, as one small DataFrame."""
     parts = None
-    from pyspark.sql import functions as F
     for name in STAR_TABLES:
         one = tables[name].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows")
@@ -120,39 +116,35 @@ def build_star_schema(spark, source_dir):
     return star_counts(written)
 
 
-def _cube_star(spark, source_dir):
-    return star_schema(spark, source_dir)
-
-
 def sales_cube(spark, source_dir):
     """Sales cells at min_sup 0.2 after keeping the top 500 by average line value."""
-    result = cubes.sales_cube(_cube_star(spark, source_dir), 0.2, 500)
+    result = cubes.sales_cube(star_schema(spark, source_dir), 0.2, 500)
     return cubes.save_cube(result, scratch_path(spark, "sales_cube"))
 
 
 def sales_cube_no_limit(spark, source_dir):
-    result = cubes.sales_cube(_cube_star(spark, source_dir), 0.1, None)
+    result = cubes.sales_cube(star_schema(spark, source_dir), 0.1, None)
     return cubes.save_cube(result, scratch_path(spark, "sales_cube"))
 
 
 def sales_cube_all_cells(spark, source_dir):
-    return cubes.sales_cells(_cube_star(spark, source_dir))
+    return cubes.sales_cells(star_schema(spark, source_dir))
 
 
 def sales_cube_by_state(spark, source_dir):
-    return cubes.sales_by_state(cubes.sales_cube(_cube_star(spark, source_dir), 0.2, 500))
+    return cubes.sales_by_state(cubes.sales_cube(star_schema(spark, source_dir), 0.2, 500))
 
 
 def logistics_cube(spark, source_dir):
-    result = cubes.logistics_cube(_cube_star(spark, source_dir), 0.1, 500)
+    result = cubes.logistics_cube(star_schema(spark, source_dir), 0.1, 500)
     return cubes.save_cube(result, scratch_path(spark, "logistics_cube"))
 
 
 def logistics_cube_no_limit(spark, source_dir):
-    result = cubes.logistics_cube(_cube_star(spark, source_dir), 0.1, None)
+    result = cubes.logistics_cube(star_schema(spark, source_dir), 0.1, None)
     return cubes.save_cube(result, scratch_path(spark, "logistics_cube"))
 
 
 def logistics_cube_by_seller_state(spark, source_dir):
     return cubes.late_orders_by_seller_state(
-        cubes.logistics_cube(_cube_star(spark, source_dir), 0.1, 500))
+        cubes.logistics_cube(star_schema(spark, source_dir), 0.1, 500))

@@ -58,10 +58,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def _match(left: DataFrame, right: DataFrame, cols) -> F.Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def _load_dimension(spark, root, name, batch: DataFrame):
     """Append new natural ids with keys after the stored maximum; return (inserted, key map)."""
     key, natural, order = DIMENSIONS[name]
