@@ -39,8 +39,10 @@ def _letters(lower: bool) -> np.ndarray:
 
 
 _CODES = {lower: _letters(lower) for lower in (False, True)}
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[list(WHITE_SPACE)] = False
+# Which bytes belong to words: all but ASCII white space, or only letters, digits and all beyond ASCII.
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[list(WHITE_SPACE)] = False
+LETTERS_AND_DIGITS = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -104,13 +106,13 @@ def chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         start = end
 
 
-def split_words(column: pa.Array, lower: bool = True) -> Words:
-    """Runs of characters other than ASCII white space, A-Z folded to a-z if ``lower``."""
+def split_words(column: pa.Array, lower: bool = True, inside: np.ndarray = NOT_SPACE) -> Words:
+    """Runs of the characters that ``inside`` marks, A-Z folded to a-z if ``lower``."""
     data, at = text_buffer(column)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(at), np.int64), data)
-    inside = _IS_WORD[data]
+    inside = inside[data]
     first = np.zeros(len(data) + 1, bool)
     first[at] = True
     starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1] | first[1:-1]]))
