@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 2 << 20
+SLICE = 1 << 10
 
 _ROOT = 0x9E3779B97F4A7C15 | 5
 _UNROOT = pow(_ROOT, -1, 1 << 64)
@@ -142,6 +143,32 @@ def join_runs(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return out, rows
 
 
+def table_slices(table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A task's table of numbers as rows (slice, part) for add_tables."""
+    parts = np.array_split(table, np.arange(SLICE, len(table), SLICE))
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts], pa.binary())], ["slice", "part"])
+
+
+def add_tables(slices: DataFrame, kind: type) -> np.ndarray:
+    """The sum of the tables of all tasks, number by number; empty if no task sent one.
+
+    Slices are added up one by one wherever they arrive, so no task holds more than
+    one table, and the result has one table's size whatever the input.
+    """
+    wide = np.result_type(kind, np.int64 if np.issubdtype(kind, np.integer) else np.float64)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, part in zip(batch[0].to_pylist(), batch[1]):
+                own = np.frombuffer(part.as_buffer(), kind)
+                sums[i] = sums[i] + own if i in sums else own.astype(wide)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slice", "part"])
+
+    found = dict(map(tuple, slices.repartition("slice").mapInArrow(add, "slice bigint, part binary").collect()))
+    return np.concatenate([np.frombuffer(found[i], wide) for i in sorted(found)]) if found else np.zeros(0, wide)
+
+
 def quoted(name: str) -> Column:
     """A column by its exact name, dots and backquotes included."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -6,10 +6,11 @@ of each, their prefixes.
 
 1. Documents with the same prefix and the same size form one group; exact copies
    thereby count once.
-2. Groups meet on the shingles of their prefixes. Shingles with one group go.
-3. The remaining groups are expanded to their members, distinct shingle sets.
-   Pairs are filtered by size and by how much can still overlap after the shared
-   shingle, and the others are verified on whole sets.
+2. Groups meet on the shingles of their prefixes. A group stays on a shingle if it
+   has a partner there that is close enough in size and could overlap enough in
+   what follows the shared shingle.
+3. The remaining groups are expanded to their members, distinct shingle sets, and
+   pairs of these are filtered alike and verified on whole sets.
 
 Only components are wanted, so pairs within one are not all looked at: first each
 shingle's sets are compared with one of them, its hub. What this links is one
@@ -31,13 +32,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlake.llm.arrays import chunks, join_runs, mix, quoted, split_words
+from martlake.llm.arrays import add_tables, chunks, join_runs, mix, quoted, split_words, table_slices
 from martlake.session import materialize
 
 SHINGLE = 5
 PERCENT = 75
 COUNT_SLOTS = 1 << 20
-SLICE = 1 << 10
 HUB_ROUNDS = 2
 
 
@@ -70,11 +70,7 @@ def prefix_of(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def count_in_slots(df: DataFrame, values: str, slots: int = COUNT_SLOTS) -> np.ndarray:
-    """How many hashes fall into each slot. ``values`` names a column of texts, whose shingles count, or of hashes.
-
-    Tasks send their tables in slices, which are added up one by one wherever they
-    arrive. The result has ``slots`` numbers, whatever the input.
-    """
+    """How many hashes fall into each slot. ``values`` names a column of texts, whose shingles count, or of hashes."""
     texts = dict(df.dtypes)[values] == "string"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,22 +78,9 @@ def count_in_slots(df: DataFrame, values: str, slots: int = COUNT_SLOTS) -> np.n
         for batch in batches:
             hashes = np.concatenate([_NONE, *shingle_sets(batch[0])]) if texts else batch[0].to_numpy(zero_copy_only=False).view(np.uint64)
             table += np.bincount(slot_of(hashes, slots), minlength=slots)
-        parts = np.minimum(table, 2**31 - 1).astype(np.int32).reshape(-1, SLICE)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts], pa.binary())], ["slice", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, counts in zip(batch[0].to_pylist(), batch[1]):
-                own = np.frombuffer(counts.as_buffer(), np.int32)
-                sums[i] = sums[i] + own if i in sums else own.astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slice", "counts"])
+        yield from table_slices(np.minimum(table, 2**31 - 1).astype(np.int32))
 
-    kind = "slice bigint, counts binary"
-    table = np.zeros((slots // SLICE, SLICE), np.int64)
-    for i, counts in df.select(values).mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).collect():
-        table[i] = np.frombuffer(counts, np.int64)
-    return table.ravel()
+    return add_tables(df.select(values).mapInArrow(count, "slice bigint, part binary"), np.int32)
 
 
 def _set_table(df: DataFrame, text: str, counts) -> DataFrame:
@@ -191,8 +174,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _linked_sets(df: DataFrame, text: str, described: DataFrame, counts) -> DataFrame:
     """``set`` and ``label`` for all sets that are similar to another one; equal labels mean one component."""
     groups = Window.partitionBy("shingle")
-    index = (_prefix_index(df, text, counts).withColumn("low", F.min("group").over(groups)).withColumn("high", F.max("group").over(groups))
-             .where("low <> high").select("shingle", "group", "size", "place").distinct())
+    index = materialize(_prefix_index(df, text, counts).withColumn("low", F.min("group").over(groups)).withColumn("high", F.max("group").over(groups))
+                        .where("low <> high").select("shingle", "group", "size", "place").distinct(), "index")
+    partner = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & _can_match("x", "y")
+    index = index.alias("x").join(index.alias("y"), partner, "left_semi")
     members = described.where("size > 0").select("group", "set", "size").distinct()
     crowded = members.groupBy("group").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high").select("group")
     within = members.join(crowded, "group", "left_semi").select(F.col("group").alias("shingle"), "set", F.col("size").cast("int"), F.lit(0).alias("place"))

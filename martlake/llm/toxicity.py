@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.llm import recurrent
 from martlake.llm.arrays import LETTERS_AND_DIGITS, Words, add_fields, chunks, mix, split_words
 from martlake.llm.labels import fit_in_one_task, fold, labelled_sample
 
@@ -87,46 +88,10 @@ def window_starts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, (np.arange(len(rows)) - np.repeat(np.cumsum(number) - number, number)) * STRIDE
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
-def _pass(x: np.ndarray, there: np.ndarray, u: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
-    """States of one gated recurrent pass over projected inputs of shape (steps, windows, 3 * HIDDEN)."""
-    h = np.zeros((x.shape[1], HIDDEN), np.float32)
-    states, saved = np.empty((*x.shape[:2], HIDDEN), np.float32), []
-    for t in range(len(x)):
-        zr = _sigmoid(x[t, :, :2 * HIDDEN] + h @ u[:, :2 * HIDDEN])
-        z, r = zr[:, :HIDDEN] * there[t], zr[:, HIDDEN:]
-        c = np.tanh(x[t, :, 2 * HIDDEN:] + (r * h) @ u[:, 2 * HIDDEN:])
-        if keep:
-            saved.append((h, z, r, c))
-        h = h + z * (c - h)
-        states[t] = h
-    return states, saved
-
-
-def _pass_back(grad: np.ndarray, there: np.ndarray, u: np.ndarray, saved: list) -> tuple[np.ndarray, np.ndarray]:
-    """Gradients of a pass for its inputs and its weights, from those of its states."""
-    dx, du, dh = np.empty((*grad.shape[:2], 3 * HIDDEN), np.float32), np.zeros_like(u), np.zeros(grad.shape[1:], np.float32)
-    for t in range(len(grad) - 1, -1, -1):
-        h, z, r, c = saved[t]
-        dh = dh + grad[t]
-        dc = dh * z * (1 - c * c)
-        dz = dh * (c - h) * z * (1 - z) * there[t]
-        drh = dc @ u[:, 2 * HIDDEN:].T
-        dr = drh * h * r * (1 - r)
-        dzr = np.concatenate([dz, dr], 1)
-        dx[t] = np.concatenate([dzr, dc], 1)
-        du += np.concatenate([h.T @ dzr, (r * h).T @ dc], 1)
-        dh = dh * (1 - z) + drh * r + dzr @ u[:, :2 * HIDDEN].T
-    return dx, du
-
-
 def window_logits(p: Params, projected: np.ndarray, there: np.ndarray, keep: bool = False) -> tuple[np.ndarray, tuple]:
     """Logits of windows. projected: (2, steps, windows, 3 * HIDDEN); there: (steps, windows, 1), 0 beyond a text's end."""
-    ahead, saved_ahead = _pass(projected[0], there, p["state"][0], keep)
-    back, saved_back = _pass(projected[1][::-1], there[::-1], p["state"][1], keep)
+    ahead, saved_ahead = recurrent.run(projected[0], there, p["state"][0], keep)
+    back, saved_back = recurrent.run(projected[1][::-1], there[::-1], p["state"][1], keep)
     states = np.concatenate([ahead, back[::-1]], 2)
     weight = np.exp(np.clip(states @ p["attention"], -30, 30)) * there[:, :, 0]
     weight /= np.maximum(weight.sum(0), 1e-9)
@@ -138,14 +103,14 @@ def gradients(p: Params, x: np.ndarray, there: np.ndarray, y: np.ndarray) -> tup
     """Gradients of the mean logistic loss for the dense weights and for the word inputs x of shape (steps, windows, SIZE)."""
     projected = np.stack([x @ p["input"][d] + p["gate"][d] for d in (0, 1)])
     logits, (states, weight, pooled, ahead, back) = window_logits(p, projected, there, keep=True)
-    d = ((_sigmoid(logits) - y) / len(y)).astype(np.float32)
+    d = ((recurrent.sigmoid(logits) - y) / len(y)).astype(np.float32)
     dpooled = d[:, None] * p["out"]
     inner = np.einsum("bh,tbh->tb", dpooled, states)
     dscore = weight * (inner - (weight * inner).sum(0))
     dstates = weight[:, :, None] * dpooled + dscore[:, :, None] * p["attention"]
     g = {"out": pooled.T @ d, "bias": d.sum(keepdims=True), "attention": np.einsum("tb,tbh->h", dscore, states)}
-    dx0, du0 = _pass_back(dstates[:, :, :HIDDEN], there, p["state"][0], ahead)
-    dx1, du1 = _pass_back(dstates[::-1, :, HIDDEN:], there[::-1], p["state"][1], back)
+    dx0, du0 = recurrent.run_back(dstates[:, :, :HIDDEN], there, p["state"][0], ahead)
+    dx1, du1 = recurrent.run_back(dstates[::-1, :, HIDDEN:], there[::-1], p["state"][1], back)
     dprojected = np.stack([dx0, dx1[::-1]])
     g |= {"state": np.stack([du0, du1]), "gate": dprojected.sum((1, 2)), "input": np.einsum("tbe,dtbk->dek", x, dprojected)}
     return g, np.einsum("dtbk,dek->tbe", dprojected, p["input"])
@@ -227,7 +192,7 @@ def score_toxicity(df: DataFrame, params: Params, text: str = "text") -> DataFra
     shared = df.sparkSession.sparkContext.broadcast(params)
 
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(_sigmoid(text_logits(shared.value, part)[0].astype(float)) for part in chunks(column))]))
+        return pa.array(np.concatenate([np.zeros(0), *(recurrent.sigmoid(text_logits(shared.value, part)[0].astype(float)) for part in chunks(column))]))
 
     return add_fields(df, F.struct(F.arrow_udf(score, "double")(F.col(text)).alias("score")), ["score"])
 
