@@ -13,8 +13,9 @@ of each, their prefixes.
    pairs of these are filtered alike and verified on whole sets.
 
 Only components are wanted, so pairs within one are not all looked at: first each
-shingle's sets are compared with one of them, its hub. What this links is one
-component, and after that only sets of different components are compared.
+set is compared with one hub, a set that a shingle of its prefix is held against.
+What this links is one component, and after that only sets of different
+components are compared.
 
 The order comes from counts of shingles in a table of fixed size. Sharing a slot
 makes a shingle look more frequent, which costs time but never a link.
@@ -191,7 +192,10 @@ def _linked_sets(df: DataFrame, text: str, described: DataFrame, counts) -> Data
         others = labelled.alias("x").join(hubs.alias("h"), "shingle").where("x.label <> h.label")
         if step == HUB_ROUNDS:  # what is not the hub's component, against everything on the shingle
             others = others.select("x.*").alias("x").join(labelled.alias("h"), "shingle").where("x.label <> h.label")
-        pairs = others.where(_can_match("x", "h")).select(F.least("x.set", "h.set").alias("a"), F.greatest("x.set", "h.set").alias("b"))
+        pairs = others.where(_can_match("x", "h")).select(F.col("x.set").alias("one"), F.col("h.set").alias("other"))
+        if step < HUB_ROUNDS:  # one hub is enough for each set
+            pairs = pairs.groupBy("one").agg(F.min_by("other", F.xxhash64("other", F.lit(step))).alias("other"))
+        pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         found = materialize(_verified(pairs, sets), "similar")
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
