@@ -3,54 +3,66 @@
 Spark SQL has no distribution functions, and these are evaluated on a few
 result rows only (one per tested pair), so plain Python on the driver or in
 a vectorised UDF over those rows is enough. The regularised incomplete gamma
-and beta functions use the usual power series and Lentz continued fractions.
+and beta functions use their power series and continued fractions, run until
+they converge.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-
-import pandas as pd
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
+from collections.abc import Iterator
 
 _EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10000
+
+
+def _most_terms(size: float) -> int:
+    """Terms that the series below may need; it grows with the root of their largest argument."""
+    return 1000 + int(50 * math.sqrt(size))
+
+
+def _gamma_front(a: float, x: float) -> float:
+    """x**a * exp(-x) / gamma(a), without cancellation between large terms."""
+    if a < 1000:
+        return math.exp(a * math.log(x) - x - math.lgamma(a))
+    off = (x - a) / a
+    return math.exp(a * (math.log1p(off) - off) + 0.5 * math.log(a / (2 * math.pi)) - 1 / (12 * a))
 
 
 def _gamma_series(a: float, x: float) -> float:
-    """Lower regularised gamma P(a, x) by its power series (x < a + 1)."""
+    """Lower regularised gamma P(a, x) = front * sum of x**n / (a (a+1) ... (a+n)), for x < a + 1."""
     term = total = 1.0 / a
-    n = a
-    for _ in range(_MAX_ITER):
-        n += 1.0
-        term *= x / n
+    for n in range(1, _most_terms(a)):
+        term *= x / (a + n)
         total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
+        if term < total * _EPS:
+            return total * _gamma_front(a, x)
+    raise ArithmeticError(f"the gamma series did not converge for {a}, {x}")
+
+
+def continued_fraction(terms: Iterator[tuple[float, float]], most: int) -> float:
+    """Value of a1 / (b1 + a2 / (b2 + ...)) from its pairs (a, b).
+
+    Successive convergents A/B follow the two-term recurrence A' = b A + a A_before,
+    the same for B; both are scaled by B, which keeps them in range.
+    """
+    before, now, value = (1.0, 0.0), (0.0, 1.0), 0.0
+    for a, b in itertools.islice(terms, most):
+        top, bottom = b * now[0] + a * before[0], b * now[1] + a * before[1]
+        if bottom:
+            before, now = (now[0] / bottom, now[1] / bottom), (top / bottom, 1.0)
+            if abs(now[0] - value) <= _EPS * abs(now[0]):
+                return now[0]
+            value = now[0]
+        else:
+            before, now = now, (top, bottom)
+    raise ArithmeticError("the continued fraction did not converge")
 
 
 def _gamma_fraction(a: float, x: float) -> float:
-    """Upper regularised gamma Q(a, x) by its continued fraction (x >= a + 1)."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+    """Upper regularised gamma Q(a, x) = front / (x+1-a - 1(1-a) / (x+3-a - 2(2-a) / ...)), for x >= a + 1."""
+    terms = ((1.0 if n == 0 else -n * (n - a), x + 2 * n + 1 - a) for n in itertools.count())
+    return _gamma_front(a, x) * continued_fraction(terms, _most_terms(x))
 
 
 def gamma_q(a: float, x: float) -> float:
@@ -70,31 +82,19 @@ def chi2_sf(x: float, dof: float) -> float:
 
 
 def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+    """1 / (1 + d1 / (1 + d2 / (1 + ...))) of the incomplete beta function.
+
+    d(2m) = m (b-m) x / ((a+2m-1) (a+2m)), d(2m+1) = -(a+m) (a+b+m) x / ((a+2m) (a+2m+1)).
+    """
+
+    def terms() -> Iterator[tuple[float, float]]:
+        yield 1.0, 1.0
+        for m in itertools.count():
+            if m:
+                yield m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)), 1.0
+            yield -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1.0
+
+    return continued_fraction(terms(), _most_terms(max(a, b)))
 
 
 def beta_inc(a: float, b: float, x: float) -> float:
@@ -117,10 +117,3 @@ def t_two_sided_p(t: float, dof: float) -> float:
     if math.isinf(t):
         return 0.0
     return beta_inc(dof / 2.0, 0.5, dof / (dof + t * t))
-
-
-@pandas_udf(DoubleType())
-def chi2_sf_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
-    """Vectorised chi-square upper tail over result rows; null in, null out."""
-    return pd.Series([None if pd.isna(a) or pd.isna(d) else chi2_sf(float(a), float(d))
-                      for a, d in zip(x, dof)], dtype="float64")

@@ -44,13 +44,17 @@ def payment_features(spark, source_dir):
     return _line_columns(spark, source_dir, ["payment_type_diversity", "dominant_payment_type"])
 
 
+def _line_averages(spark, source_dir, cols):
+    return fx.line_averages(grains(spark, source_dir).opi).select(fx.PERSON, *cols)
+
+
 def delivery_features(spark, source_dir):
-    return _line_columns(spark, source_dir, [
+    return _line_averages(spark, source_dir, [
         "avg_delivery_days", "avg_shipping_delay", "avg_estimated_gap", "late_delivery_ratio"])
 
 
 def freight_features(spark, source_dir):
-    return _line_columns(spark, source_dir, ["avg_freight_ratio", "avg_freight_value"])
+    return _line_averages(spark, source_dir, ["avg_freight_ratio", "avg_freight_value"])
 
 
 def customer_features(spark, source_dir):

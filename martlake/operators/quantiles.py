@@ -10,17 +10,12 @@ task is bounded by the partition size, not by the group.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.session import checkpoint_root, materialize
 
 
-# Up to this many distinct (group, value) pairs, quantiles use one exact aggregation.
-SMALL_DISTINCT_VALUES = 1_000_000
-
-
 def long_values(df: DataFrame, value_cols, group_cols=()) -> DataFrame:
     """Stack value columns into (group..., _col, _v) rows, nulls dropped."""
     parts = F.explode(F.array(*[
@@ -30,27 +25,19 @@ def long_values(df: DataFrame, value_cols, group_cols=()) -> DataFrame:
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
-def value_spans(long_df: DataFrame, keys, max_distinct_values: int = SMALL_DISTINCT_VALUES) -> DataFrame:
+def value_spans(long_df: DataFrame, keys) -> DataFrame:
     """Rank intervals of the distinct values of ``_v`` within each ``keys`` group.
 
     Returns (keys..., _v, n, _lo, _hi): the value occupies 0-based sorted
-    positions _lo .. _hi - 1 among the group's n values. Up to
-    ``max_distinct_values`` distinct (group, value) pairs (counted first) a
-    windowed running count is used; beyond it the spans come from range-
-    partitioned value counts, running counts per partition slice and slice
-    offsets, so no group is gathered into a single task.
+    positions _lo .. _hi - 1 among the group's n values. The spans come from
+    range-partitioned value counts, running counts per partition slice and
+    slice offsets, so no group is gathered into a single task.
     """
     spark = long_df.sparkSession
     checkpoint_root(spark)
     keys = list(keys)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = long_df.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
-    if counts.count() <= max_distinct_values:
-        # Checked small: one running count per group over its sorted distinct values.
-        upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_v")
-                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return counts.select(*keys, "_v", F.sum("_n").over(Window.partitionBy(*keys)).alias("n"),
-                             (upto - F.col("_n")).alias("_lo"), upto.alias("_hi"))
+    counts = long_df.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col("_v").asc()]
     ranked = materialize(
         counts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
@@ -72,27 +59,15 @@ def value_spans(long_df: DataFrame, keys, max_distinct_values: int = SMALL_DISTI
                          (F.col("s._off") + F.col("l._upto")).alias("_hi"))
 
 
-def exact_quantiles(df: DataFrame, value_cols, probs, group_cols=(),
-                    max_distinct_values: int = SMALL_DISTINCT_VALUES) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_cols, probs, group_cols=()) -> DataFrame:
     """One row per (group..., column) with ``n`` and one column ``q_<i>`` per prob.
 
     Quantile p is the linear interpolation between the sorted values at
-    positions floor((n-1)p) and ceil((n-1)p), 0-based. The distinct
-    (group, value) pairs are counted first: up to ``max_distinct_values`` the
-    built-in exact percentile runs in one aggregation, beyond it the
-    range-partitioned rank intervals are used.
+    positions floor((n-1)p) and ceil((n-1)p), 0-based.
     """
     group_cols = list(group_cols)
     keys = group_cols + ["_col"]
     long = long_values(df, value_cols, group_cols)
-    counts = long.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
-    if counts.count() <= max_distinct_values:
-        # Checked small: the built-in exact percentile over (value, count) pairs,
-        # whose buffer holds at most that many distinct values.
-        out = counts.groupBy(*keys).agg(
-            F.sum("_n").alias("n"),
-            *[F.percentile(F.col("_v"), float(p), F.col("_n")).alias(f"q_{i}") for i, p in enumerate(probs)])
-        return out.withColumnRenamed("_col", "column_name")
     spans = value_spans(long, keys)
     totals = spans.select(*keys, "n").distinct()
     wanted = totals.select(*keys, "n", F.explode(F.array(*[

@@ -16,13 +16,15 @@ def preview(df: DataFrame, n: int = 8) -> DataFrame:
 def sample_n(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """min(n, rows) input rows, the same for the same input, n and seed.
 
-    Rows are ranked by a seeded hash of their full content, which does not
-    depend on partitioning; the n smallest ranks are taken by a per-partition
-    top-n and a merge of n rows per partition. Rows with equal ranks are
-    identical copies, so whichever copies are taken the output is the same.
+    Rows are ranked by a seeded hash of their exact columns. Floating-point ones
+    can differ in their last digits with the order in which they were added up,
+    so they only break ties. The n smallest ranks are taken by a per-partition
+    top-n and a merge of n rows per partition.
     """
-    rank = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    return df.withColumn("_rank", rank).orderBy("_rank", *df.columns).limit(n).drop("_rank")
+    inexact = {c for c, t in df.dtypes if t in ("double", "float")}
+    exact = [c for c in df.columns if c not in inexact]
+    rank = F.xxhash64(F.lit(seed), *[F.col(c) for c in exact])
+    return df.withColumn("_rank", rank).orderBy("_rank", *exact, *[c for c in df.columns if c in inexact]).limit(n).drop("_rank")
 
 
 def filter_rows(df: DataFrame, in_lists: dict | None = None, ranges: dict | None = None) -> DataFrame:

@@ -10,12 +10,15 @@ handful of shuffles however many features it holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import days_between, is_late, strip_spaces
 from martlake.operators.modes import mode_or_last, null_safe_join
 from martlake.schemas import CUSTOMER_FEATURE_COLUMNS
+from martlake.session import materialize
 
 PERSON = "customer_unique_id"
 OPI_ORDER = ["order_purchase_timestamp", "order_id", "payment_sequential", "order_item_id"]
@@ -62,11 +65,10 @@ def home_location(o_rows: DataFrame) -> DataFrame:
                         ["customer_zip_code_prefix", "customer_city", "customer_state"], O_ORDER)
 
 
-def line_features(opi_rows: DataFrame) -> DataFrame:
-    """All OPI-grain features in one aggregation plus one mode pass."""
+def _line_aggregates() -> list[Column]:
     delivered, purchased = "order_delivered_customer_date", "order_purchase_timestamp"
     estimated = "order_estimated_delivery_date"
-    aggs = [
+    return [
         F.count("order_item_id").alias("total_item"),
         F.count_distinct("product_category_name").alias("unique_category"),
         F.count_distinct("payment_type").alias("payment_type_diversity"),
@@ -78,18 +80,41 @@ def line_features(opi_rows: DataFrame) -> DataFrame:
         .alias("avg_freight_ratio"),
         F.avg("freight_value").alias("avg_freight_value"),
     ]
-    out = mode_or_last(opi_rows, PERSON, ["product_category_name", "payment_type"], OPI_ORDER, aggs)
+
+
+def line_averages(opi_rows: DataFrame) -> DataFrame:
+    """The OPI-grain counts and averages, without favourites."""
+    return opi_rows.groupBy(PERSON).agg(*_line_aggregates())
+
+
+def line_features(opi_rows: DataFrame) -> DataFrame:
+    """All OPI-grain features in one aggregation plus one mode pass."""
+    out = mode_or_last(opi_rows, PERSON, ["product_category_name", "payment_type"], OPI_ORDER, _line_aggregates())
     return out.withColumnRenamed("product_category_name", "favorite_category") \
         .withColumnRenamed("payment_type", "dominant_payment_type")
 
 
 class FeatureGrains:
-    """The O, OP and OPI rows of one set of source tables."""
+    """The O, OP and OPI rows of one set of source tables.
+
+    Each grain is written when it is first asked for and built on the one before,
+    so every source table is read once however many features are derived.
+    """
 
     def __init__(self, sources: dict[str, DataFrame]):
-        self.o = delivered_orders(sources["purchase_orders"], sources["order_customers"])
-        self.op = with_payments(self.o, sources["order_payments"])
-        self.opi = with_lines(self.op, sources["order_items"], sources["products"])
+        self.sources = sources
+
+    @cached_property
+    def o(self) -> DataFrame:
+        return materialize(delivered_orders(self.sources["purchase_orders"], self.sources["order_customers"]), "delivered_orders")
+
+    @cached_property
+    def op(self) -> DataFrame:
+        return materialize(with_payments(self.o, self.sources["order_payments"]), "order_payments")
+
+    @cached_property
+    def opi(self) -> DataFrame:
+        return materialize(with_lines(self.op, self.sources["order_items"], self.sources["products"]), "order_lines")
 
 
 def per_person_features(grains: FeatureGrains) -> DataFrame:

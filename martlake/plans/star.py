@@ -11,12 +11,12 @@ faith. Skewed products or sellers are split by the adaptive skew-join rule.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import is_late, utc_date
 from martlake.operators.keys import dense_keys
+from martlake.session import materialize
 from martlake.operators.staging import StagedTable, stage
 from martlake.schemas import SOURCE_KEYS
 
@@ -128,24 +128,19 @@ def fact_sales(items: DataFrame, keys_by_order: DataFrame, dim_prod: DataFrame,
     ).distinct()
 
 
-def build_star(staged: dict[str, DataFrame], persist_orders: bool = True) -> dict[str, DataFrame]:
-    """The five dimensions and the fact from staged tables (DataFrames, not yet run).
+def build_star(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five dimensions and the fact from staged tables; the fact is not yet run.
 
-    The order-level attributes feed both the junk dimension and the fact, and
-    each dimension feeds the fact and later cube joins, so with
-    ``persist_orders`` they are persisted (memory, spilling to disk) and
-    computed once.
+    The order-level attributes feed both the junk dimension and the fact, so they
+    are written once. Dense keys are fixed the same way by ``dense_keys``.
     """
     summary = payment_summary(staged["order_payments"])
-    attributes = order_attributes(staged["purchase_orders"], summary)
-    if persist_orders:
-        attributes = attributes.persist()
-    keep = (lambda df: df.persist(StorageLevel.MEMORY_AND_DISK)) if persist_orders else (lambda df: df)
-    d_customer = keep(dim_customer(staged["order_customers"]))
-    d_seller = keep(dim_seller(staged["sellers"]))
-    d_product = keep(dim_product(staged["products"]))
-    d_info = keep(dim_order_info(attributes))
-    d_date = keep(dim_date(staged["purchase_orders"]))
+    attributes = materialize(order_attributes(staged["purchase_orders"], summary), "order_attributes")
+    d_customer = dim_customer(staged["order_customers"])
+    d_seller = dim_seller(staged["sellers"])
+    d_product = dim_product(staged["products"])
+    d_info = dim_order_info(attributes)
+    d_date = dim_date(staged["purchase_orders"])
     fact = fact_sales(staged["order_items"], order_keys(attributes, d_customer, d_info),
                       d_product, d_seller)
     return {"dim_customer": d_customer, "dim_seller": d_seller, "dim_product": d_product,

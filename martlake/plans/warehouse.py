@@ -47,11 +47,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def create_warehouse(spark: SparkSession, root: str, schemas: dict) -> None:
-    """Create each missing table as an empty Parquet table with the given schema."""
+    """Create each table that has no data file yet, empty and with the given schema; nothing is ever overwritten."""
     for name in STAR_TABLES:
         path = table_path(root, name)
-        if not exists(spark, f"{path}/_SUCCESS"):
-            spark.createDataFrame([], schemas[name]).write.mode("overwrite").parquet(path)
+        if not (exists(spark, path) and any(e["name"].endswith(".parquet") for e in list_dir(spark, path))):
+            spark.createDataFrame([], schemas[name]).write.mode("append").parquet(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -118,16 +118,17 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_check(star: dict[str, DataFrame]) -> DataFrame:
-    """Per fact key column: rows where it is null and rows pointing at no dimension row."""
-    fact = star["fact_sales"]
-    out = None
-    for col, dim in FACT_REFERENCES.items():
-        key = DIMENSIONS[dim][0]
-        known = star[dim].select(F.col(key).alias(col)).distinct()
-        dangling = fact.where(F.col(col).isNotNull()).select(col).join(known, col, "left_anti") \
-            .select(F.count(F.lit(1))).scalar()
-        part = fact.agg(F.count_if(F.col(col).isNull()).alias("null_rows")) \
-            .select(F.lit(col).alias("key_column"), F.col("null_rows").cast("long"),
-                    dangling.cast("long").alias("dangling_rows"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Per fact key column: rows where it is null and rows pointing at no dimension row.
+
+    The fact is reduced to the number of rows of each key value in one pass; only
+    these counts meet the dimensions.
+    """
+    keys = F.explode(F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("long").alias("key")) for c in FACT_REFERENCES]))
+    used = materialize(star["fact_sales"].select(keys.alias("k")).groupBy("k.key_column", "k.key").agg(F.count(F.lit(1)).alias("rows")), "used_keys")
+    known = reduce(DataFrame.unionByName, [star[dim].select(F.lit(c).alias("key_column"), F.col(DIMENSIONS[dim][0]).cast("long").alias("key"), F.lit(True).alias("known")).distinct()
+                                           for c, dim in FACT_REFERENCES.items()])
+    rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("rows"))), F.lit(0)).cast("long")
+    found = used.join(known, ["key_column", "key"], "left").groupBy("key_column").agg(
+        rows(F.col("key").isNull()).alias("null_rows"), rows(F.col("key").isNotNull() & F.col("known").isNull()).alias("dangling_rows"))
+    columns = star["fact_sales"].sparkSession.createDataFrame([(c,) for c in FACT_REFERENCES], "key_column string")
+    return columns.join(found, "key_column", "left").na.fill(0)

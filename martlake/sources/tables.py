@@ -13,8 +13,9 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Trim column names, fail on a missing key column, cast declared columns.
+    """Trim column names, fail on a missing key column, convert declared columns.
 
+    A value that does not convert, such as text in a number column, becomes null.
     Declared columns that are absent are added as nulls; unexpected columns are
     kept, after the declared ones.
     """
@@ -25,7 +26,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     if missing_keys:
         raise ValueError(f"{name}: key columns missing: {missing_keys}")
     declared = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ]
     extra = [F.col(c) for c in trimmed.columns if c not in set(schema.fieldNames())]

@@ -60,27 +60,54 @@ def test_nullity_correlation_and_linkage(spark):
     assert link[0].left_group == "a" and link[0].right_group == "b" and link[-1].size == 3
 
 
-def test_both_quantile_paths_agree(spark, odd_dir):
-    from martlake.operators.quantiles import exact_quantiles
+def test_quantiles_equal_the_built_in_percentile(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from martlake.operators.quantiles import exact_quantiles, long_values
     from martlake.schemas import PRODUCT_NUMERIC
     from martlake.sources.tables import read_source
     products = read_source(spark, odd_dir, "products")
-    small = {(r.product_category_name, r.column_name): r for r in exact_quantiles(
-        products, PRODUCT_NUMERIC, [0.25, 0.5, 0.9], ["product_category_name"]).collect()}
-    large = {(r.product_category_name, r.column_name): r for r in exact_quantiles(
-        products, PRODUCT_NUMERIC, [0.25, 0.5, 0.9], ["product_category_name"], max_distinct_values=0).collect()}
-    assert set(small) == set(large)
-    for key, r in small.items():
-        assert r.n == large[key].n
+    probs = [0.25, 0.5, 0.9]
+    plain = long_values(products, PRODUCT_NUMERIC, ["product_category_name"]).groupBy("product_category_name", "_col").agg(
+        F.count("_v").alias("n"), *[F.percentile("_v", p).alias(f"q_{i}") for i, p in enumerate(probs)])
+    want = {(r.product_category_name, r._col): r for r in plain.collect()}
+    got = {(r.product_category_name, r.column_name): r for r in exact_quantiles(
+        products, PRODUCT_NUMERIC, probs, ["product_category_name"]).collect()}
+    assert set(got) == set(want)
+    for key, r in want.items():
+        assert r.n == got[key].n
         for q in ("q_0", "q_1", "q_2"):
-            assert r[q] == pytest.approx(large[key][q], abs=1e-9)
+            assert r[q] == pytest.approx(got[key][q], abs=1e-9)
 
 
-def test_both_rank_span_paths_agree(spark, odd_dir):
+def test_rank_spans_equal_sorted_positions(spark, odd_dir):
+    from bisect import bisect_left, bisect_right
     from martlake.operators.quantiles import long_values, value_spans
     from martlake.schemas import PRODUCT_NUMERIC
     from martlake.sources.tables import read_source
     long = long_values(read_source(spark, odd_dir, "products"), PRODUCT_NUMERIC)
-    a = sorted(map(tuple, value_spans(long, ["_col"]).collect()), key=repr)
-    b = sorted(map(tuple, value_spans(long, ["_col"], max_distinct_values=0).collect()), key=repr)
-    assert a == b
+    values = {}
+    for r in long.collect():
+        values.setdefault(r._col, []).append(r._v)
+    want = sorted((c, v, len(vs), bisect_left(vs, v), bisect_right(vs, v)) for c, vs in ((c, sorted(vs)) for c, vs in values.items()) for v in set(vs))
+    got = value_spans(long, ["_col"]).select("_col", "_v", "n", "_lo", "_hi")
+    assert sorted(map(tuple, got.collect())) == want
+
+
+def test_replaced_source_file_gives_new_quartiles(spark, odd_dir, tmp_path):
+    from martlake.jobs.quality import product_box_stats
+    products = spark.read.parquet(f"{odd_dir}/products.parquet")
+    products.toPandas().to_parquet(f"{tmp_path}/products.parquet")
+    before = product_box_stats(spark, str(tmp_path)).collect()
+    products.limit(9).toPandas().to_parquet(f"{tmp_path}/products.parquet")
+    after = product_box_stats(spark, str(tmp_path)).collect()
+    (tmp_path / "fresh").mkdir()
+    products.limit(9).toPandas().to_parquet(f"{tmp_path}/fresh/products.parquet")
+    assert before != after and sorted(after) == sorted(product_box_stats(spark, f"{tmp_path}/fresh").collect())
+
+
+def test_values_that_do_not_convert_become_null(spark):
+    from martlake.sources.tables import conform
+    raw = spark.createDataFrame([("o", "1", "12.5", "2021-01-02 03:04:05"), ("o", "2", "n/a", "soon")],
+                                "order_id string, order_item_id string, price string, shipping_limit_date string")
+    one, two = conform(raw, "order_items").orderBy("order_item_id").collect()
+    assert one.price == 12.5 and one.shipping_limit_date is not None and two.price is None and two.shipping_limit_date is None

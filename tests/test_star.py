@@ -55,10 +55,19 @@ def test_min_sup_out_of_range_fails(spark, sf_small):
         cubes.sales_cube({}, 0.05, 10)
 
 
-def test_range_partitioned_keys_equal_single_task_keys(spark, odd_dir):
+def test_keys_number_the_sorted_rows_whatever_the_partitions(spark, odd_dir):
     from martlake.operators.keys import dense_keys
     from martlake.jobs.star import _stage_one
     rows = _stage_one(spark, odd_dir, "order_customers").select("customer_id", "customer_city").distinct()
-    one = dense_keys(rows, rows.columns, "k")
-    many = dense_keys(rows, rows.columns, "k", num_partitions=7, single_task_rows=0)
-    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
+    want = [(i, *r) for i, r in enumerate(sorted(map(tuple, rows.collect()), key=lambda r: tuple((v is None, v and v.encode()) for v in r)), 1)]
+    for parts in (None, 7):
+        assert sorted(map(tuple, dense_keys(rows, rows.columns, "k", num_partitions=parts).collect())) == want
+
+
+def test_replaced_source_file_gives_new_sellers(spark, odd_dir, tmp_path):
+    from martlake.jobs.star import dim_seller_build
+    sellers = spark.read.parquet(f"{odd_dir}/sellers.parquet").dropna()
+    sellers.toPandas().to_parquet(f"{tmp_path}/sellers.parquet")
+    assert dim_seller_build(spark, str(tmp_path)).count() == sellers.distinct().count() > 5
+    sellers.limit(5).toPandas().to_parquet(f"{tmp_path}/sellers.parquet")
+    assert dim_seller_build(spark, str(tmp_path)).count() == 5
