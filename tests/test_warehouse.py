@@ -103,3 +103,14 @@ def test_stage_inventory_lists_stages(spark, odd_dir):
 ], ids=["extract", "load", "counts", "foreign_keys"])
 def test_reports_match_reference_sql(spark, odd_dir, job, query):
     assert_same(job(spark, odd_dir), odd_dir, query)
+
+
+def test_tables_without_success_markers_keep_their_rows(spark, tmp_path):
+    import pandas as pd
+    from martlake.schemas import STAR_TABLES
+    schemas = {n: "a long" for n in STAR_TABLES}
+    (tmp_path / "dim_seller").mkdir()
+    pd.DataFrame({"a": [1, 2]}).to_parquet(tmp_path / "dim_seller" / "part-0.parquet")
+    for _ in range(2):
+        warehouse.create_warehouse(spark, str(tmp_path), schemas)
+    assert {n: warehouse.read_table(spark, str(tmp_path), n).count() for n in STAR_TABLES} == {n: 2 * (n == "dim_seller") for n in STAR_TABLES}
