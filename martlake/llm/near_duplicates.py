@@ -9,13 +9,14 @@ of each, their prefixes.
 2. Groups meet on the shingles of their prefixes. A group stays on a shingle if it
    has a partner there that is close enough in size and could overlap enough in
    what follows the shared shingle.
-3. The remaining groups are expanded to their members, distinct shingle sets, and
-   pairs of these are filtered alike and verified on whole sets.
+3. The remaining groups are expanded to their members, distinct shingle sets. A
+   member stays if a sketch of fixed size, which bounds how far two sets differ,
+   allows it a partner. Pairs of these are verified on whole sets.
 
 Only components are wanted, so pairs within one are not all looked at: first each
-set is compared with one hub, a set that a shingle of its prefix is held against.
-What this links is one component, and after that only sets of different
-components are compared.
+set is compared with one hub, of those that the shingles of its prefix are held
+against the one it shares most of them with. What this links is one component, and
+after that only sets of different components are compared.
 
 The order comes from counts of shingles in a table of fixed size. Sharing a slot
 makes a shingle look more frequent, which costs time but never a link.
@@ -40,6 +41,7 @@ SHINGLE = 5
 PERCENT = 75
 COUNT_SLOTS = 1 << 20
 HUB_ROUNDS = 2
+SKETCH_BITS = 512
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -63,6 +65,12 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit. Sets differ in at least as many shingles as their sketches in bits."""
+    odd = np.bincount(slot_of(mix(shingles), SKETCH_BITS), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def prefix_of(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The shingles, rare ones first, that a similar set cannot all lack."""
     keep = len(shingles) - -(-PERCENT * len(shingles) // 100) + 1
@@ -85,17 +93,17 @@ def count_in_slots(df: DataFrame, values: str, slots: int = COUNT_SLOTS) -> np.n
 
 
 def _set_table(df: DataFrame, text: str, counts) -> DataFrame:
-    """``df`` without its text, with the size, id and group of each row's shingle set."""
+    """``df`` without its text, with the size, id, group and sketch of each row's shingle set."""
 
     def describe(column: pa.Array) -> pa.Array:
         out = []
         for s in shingle_sets(column):
-            out.append({"size": len(s), "set": set_id(s), "group": set_id(prefix_of(s, counts.value)) ^ len(s)} if len(s) else {"size": 0})
-        return pa.array(out, pa.struct([("size", pa.int64()), ("set", pa.int64()), ("group", pa.int64())]))
+            out.append({"size": len(s), "set": set_id(s), "group": set_id(prefix_of(s, counts.value)) ^ len(s), "sketch": sketch_of(s)} if len(s) else {"size": 0})
+        return pa.array(out, pa.struct([("size", pa.int64()), ("set", pa.int64()), ("group", pa.int64()), ("sketch", pa.list_(pa.int64()))]))
 
     found = df.select(F.struct(*[quoted(c) for c in df.columns if c != text]).alias("row"),
-                      F.arrow_udf(describe, "struct<size:bigint,set:bigint,group:bigint>")(quoted(text)).alias("found"))
-    return found.select("row", "found.size", "found.set", "found.group")
+                      F.arrow_udf(describe, "struct<size:bigint,set:bigint,group:bigint,sketch:array<bigint>>")(quoted(text)).alias("found"))
+    return found.select("row", "found.size", "found.set", "found.group", "found.sketch")
 
 
 def _prefix_index(df: DataFrame, text: str, counts) -> DataFrame:
@@ -140,6 +148,13 @@ def _can_match(a: str, b: str) -> Column:
     return (100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b)) & ((100 + PERCENT) * rest >= PERCENT * (size_a + size_b))
 
 
+def _sketches_allow(a: str, b: str) -> Column:
+    """Whether two sets differ in few enough bits of their sketches to be similar."""
+    size = F.col(f"{a}.size") + F.col(f"{b}.size")
+    bits = sum(F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64))
+    return (100 + PERCENT) * (size - bits) >= 2 * PERCENT * size
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("of_a"))
@@ -179,22 +194,27 @@ def _linked_sets(df: DataFrame, text: str, described: DataFrame, counts) -> Data
                         .where("low <> high").select("shingle", "group", "size", "place").distinct(), "index")
     partner = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & _can_match("x", "y")
     index = index.alias("x").join(index.alias("y"), partner, "left_semi")
-    members = described.where("size > 0").select("group", "set", "size").distinct()
+    members = described.where("size > 0").select("group", "set", "size", "sketch").distinct()
     crowded = members.groupBy("group").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high").select("group")
-    within = members.join(crowded, "group", "left_semi").select(F.col("group").alias("shingle"), "set", F.col("size").cast("int"), F.lit(0).alias("place"))
-    met = materialize(index.join(members.select("group", "set"), "group").select("shingle", "set", "size", "place").unionByName(within), "met")
+    within = members.join(crowded, "group", "left_semi").select(F.col("group").alias("shingle"), "set", F.col("size").cast("int"), F.lit(0).alias("place"), "sketch")
+    met = materialize(index.join(members.select("group", "set", "sketch"), "group").select("shingle", "set", "size", "place", "sketch").unionByName(within), "members")
+    partner = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set") != F.col("y.set")) & _can_match("x", "y") & _sketches_allow("x", "y")
+    met = materialize(met.alias("x").join(met.alias("y"), partner, "left_semi"), "met")
+    sketches, met = met.select("set", "sketch").distinct(), met.drop("sketch")
     sets = materialize(_whole_sets(df, text, met.select("set").distinct()), "sets")
 
     links, labelled = None, met.withColumn("label", F.col("set"))
     for step in range(HUB_ROUNDS + 1):
-        hubs = labelled.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("label", F.lit(step)).alias("order"), "label", "set", "size", "place")).alias("hub"))
-        hubs = hubs.select("shingle", "hub.*")
-        others = labelled.alias("x").join(hubs.alias("h"), "shingle").where("x.label <> h.label")
-        if step == HUB_ROUNDS:  # what is not the hub's component, against everything on the shingle
-            others = others.select("x.*").alias("x").join(labelled.alias("h"), "shingle").where("x.label <> h.label")
-        pairs = others.where(_can_match("x", "h")).select(F.col("x.set").alias("one"), F.col("h.set").alias("other"))
-        if step < HUB_ROUNDS:  # one hub is enough for each set
-            pairs = pairs.groupBy("one").agg(F.min_by("other", F.xxhash64("other", F.lit(step))).alias("other"))
+        if step < HUB_ROUNDS:
+            hubs = labelled.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("label", F.lit(step)).alias("order"), "label", "set", "size", "place")).alias("hub"))
+            others = labelled.alias("x").join(hubs.select("shingle", "hub.*").alias("h"), "shingle").where("x.label <> h.label").where(_can_match("x", "h"))
+            shared = others.groupBy(F.col("x.set").alias("one"), F.col("h.set").alias("other")).count()
+            pairs = shared.groupBy("one").agg(F.max_by("other", F.struct("count", F.xxhash64("other", F.lit(step)))).alias("other"))
+        else:  # all that is left between different components
+            mixed = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+            left = materialize(labelled.join(mixed, "shingle", "left_semi").join(sketches, "set"), "left")
+            apart = (F.col("x.shingle") == F.col("h.shingle")) & (F.col("x.label") < F.col("h.label")) & _can_match("x", "h") & _sketches_allow("x", "h")
+            pairs = left.alias("x").join(left.alias("h"), apart).select(F.col("x.set").alias("one"), F.col("h.set").alias("other"))
         pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         found = materialize(_verified(pairs, sets), "similar")
         links = found if links is None else links.unionByName(found)
