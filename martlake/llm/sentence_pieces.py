@@ -56,13 +56,21 @@ class ChunkTable:
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text and one end id."""
+        return map(np.ndarray.tolist, self._encode(texts))
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [CHUNK.findall(" " + t) if t else [] for t in texts]
         if len(self.table) > self.entries:
             self.table.clear()
         if new := list({c for found in split for c in found} - self.table.keys()):
             self._learn(new)
         for found in split:
-            yield [*np.frombuffer(b"".join(map(self.table.__getitem__, found)), np.int32).tolist(), self.end]
+            yield np.frombuffer(b"".join([*map(self.table.__getitem__, found), array("i", [self.end]).tobytes()]), np.int32)
+
+    def lists(self, texts: list[str]) -> pa.ListArray:
+        """The ids of all texts as an Arrow column, never held as Python integers."""
+        found = list(self._encode(texts))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
 
     def digest(self, texts: list[str]) -> Iterator[dict]:
         for ids in self.encode(texts):
@@ -95,8 +103,8 @@ def encode_texts(df: DataFrame, text: str = "text", model_path: str | None = Non
     @F.arrow_udf("struct<ids:array<int>>")
     def encode(column: pa.Array) -> pa.Array:
         table = _table(model)
-        ids = pa.array([x for part in chunks(column) for x in table.encode(part.to_pylist())], pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([ids], ["ids"])
+        ids = [table.lists(part.to_pylist()) for part in chunks(column) if len(part)]
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids) if ids else pa.array([], pa.list_(pa.int32()))], ["ids"])
 
     return add_fields(df, encode(F.col(text)), ["ids"])
 
