@@ -1,10 +1,12 @@
 """Quality rules for documents, judged together with the host they come from.
 
 Each document is measured once: words, symbols, repeated lines and repeated
-phrases. A host's share of failing documents is then shrunk towards the share of
-all hosts by a beta prior fitted to the hosts themselves, so that a host with
-three documents is not condemned by two of them. A document is kept if it passes
-the rules and its host's shrunk rate is low enough.
+phrases. It fails if it is too short, repeats its phrases or lines, is full of
+symbols, or has words of an unusual mean length. A host's share of failing
+documents is then shrunk towards the share of all hosts by a beta prior fitted to
+the hosts themselves, so that a host with three documents is not condemned by two
+of them. A document is kept if it passes the rules and its host's shrunk rate is
+low enough.
 
 Everything is a DataFrame expression. A null or empty text has no words and fails.
 Documents without a host form a host of their own.
@@ -22,6 +24,9 @@ WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+MOST_SYMBOLS_PERCENT = 10  # of the number of words
+MOST_DUP_LINES = 3  # one line in so many; a short text may well say one of its three lines twice
+WORD_LENGTHS = (1.5, 10)  # spelled-out letters are below, lists of numbers are not
 MOST_HOST_FAILURES = 0.9
 SALTS = 16
 
@@ -57,8 +62,8 @@ def _words_covered(starts: Column) -> Column:
 
 
 def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
-    """Adds the measures of each text and ``base_failed``; columns of the same names are replaced."""
-    new = set(MEASURES)
+    """Adds the measures of each text, ``base_failed`` (length and phrases alone) and ``failed`` (any rule); columns of the same names are replaced."""
+    new = {*MEASURES, "failed"}
     kept = [quoted(c) for c in df.columns if c.lower() not in new]
     body = F.coalesce(quoted(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.translate(line, WHITE, "")) > 0)
@@ -73,9 +78,15 @@ def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
         (F.length("_body") - _length_without(F.col("_body"), SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         _words_covered(F.col("_starts")).alias("n_repeat_words"),
+        F.size("_lines").alias("_n_lines"),
     )
-    return measured.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
-                               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
+    measured = measured.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
+                                   | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
+    shortest, longest = WORD_LENGTHS
+    return measured.withColumn("failed", F.col("base_failed")
+                               | (100 * F.col("n_symbols") > MOST_SYMBOLS_PERCENT * F.col("n_words"))
+                               | (MOST_DUP_LINES * F.col("n_dup_lines") > F.col("_n_lines"))
+                               | ~F.col("word_chars").between(shortest * F.col("n_words"), longest * F.col("n_words"))).drop("_n_lines")
 
 
 def host_failure_rates(measured: DataFrame, host: str = "source") -> DataFrame:
@@ -84,7 +95,7 @@ def host_failure_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     The prior has the mean and variance of the hosts' own rates, beyond what chance
     alone makes of them; where hosts do not differ beyond chance it outweighs any host.
     """
-    hosts = measured.groupBy(quoted(host).alias("_host")).agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
+    hosts = measured.groupBy(quoted(host).alias("_host")).agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("failed"))
     rate = F.col("failed") / F.col("n")
     total = hosts.agg(F.sum("failed").alias("failed"), F.sum("n").alias("n"), F.var_samp(rate).alias("variance"), F.avg(1 / F.col("n")).alias("noise")).first()
     mean = (total["failed"] or 0) / (total["n"] or 1)
@@ -94,21 +105,21 @@ def host_failure_rates(measured: DataFrame, host: str = "source") -> DataFrame:
 
 
 def judge_documents(df: DataFrame, text: str = "text", host: str = "source", most_failures: float = MOST_HOST_FAILURES) -> DataFrame:
-    """Adds the measures, ``host_rate`` and ``kept``.
+    """Adds the measures, ``failed``, ``host_rate`` and ``kept``.
 
     The measures are written once and read for both the hosts' rates and the result.
     Hosts are joined back in ``SALTS`` parts each, so one large host is not one task.
     """
-    others = [quoted(c) for c in df.columns if c != text and c.lower() not in ("host_rate", "kept")]
-    measured = materialize(measure_texts(df, text).select(*[c for c in others], *MEASURES), "quality-rules")
+    others = [quoted(c) for c in df.columns if c != text and c.lower() not in ("failed", "host_rate", "kept")]
+    measured = materialize(measure_texts(df, text).select(*[c for c in others], *MEASURES, "failed"), "quality-rules")
     rates = host_failure_rates(measured, host).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = measured.withColumn("_salt", F.pmod(F.xxhash64(*[quoted(c) for c in measured.columns]), F.lit(SALTS)).cast("int"))
     joined = salted.join(rates.select("_host", "_salt", "host_rate"), quoted(host).eqNullSafe(F.col("_host")) & (salted["_salt"] == rates["_salt"]), "left")
     return joined.select(*[salted[c] for c in measured.columns], "host_rate",
-                         (~F.col("base_failed") & (F.col("host_rate") <= most_failures)).alias("kept"))
+                         (~F.col("failed") & (F.col("host_rate") <= most_failures)).alias("kept"))
 
 
 def document_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "source")
-    return judge_documents(docs).drop("source")
+    return judge_documents(docs).drop("source", "failed")

@@ -28,6 +28,19 @@ def test_measures_equal_plain_python(spark):
         assert tuple(r[m] for m in rules.MEASURES) == plain_measures(texts[r["doc_id"]]), texts[r["doc_id"]]
 
 
+def test_each_rule_decides_what_is_kept(spark):
+    words = [f"word{i}" for i in range(60)]
+    plain = " ".join(words)
+    texts = {  # made up for the test
+        "plain": plain, "some symbols": plain + " ######", "many symbols": plain + " #######",
+        "one line of three twice": f"{plain}\nx\nx", "two lines of five twice": f"{plain}\nx\nx\ny\ny",
+        "short words": " ".join(chr(200 + i) for i in range(60)), "long words": " ".join(w * 3 for w in words)}
+    df = spark.createDataFrame([(k, t, "a") for k, t in texts.items()], "doc_id string, text string, source string")
+    out = rules.judge_documents(df).collect()
+    assert not any(r["base_failed"] for r in out)
+    assert {r["doc_id"] for r in out if r["kept"]} == {"plain", "some symbols", "one line of three twice"}
+
+
 def test_hosts_are_shrunk_and_joined_back(spark):
     good, bad = " ".join(map(str, range(60))), "short"
     rows = [(i, good, "good", 1) for i in range(40)] + [(i, bad, "bad", 1) for i in range(400)]
