@@ -5,8 +5,8 @@ phrases. It fails if it is too short, repeats its phrases or lines, is full of
 symbols, or has words of an unusual mean length. A host's share of failing
 documents is then shrunk towards the share of all hosts by a beta prior fitted to
 the hosts themselves, so that a host with three documents is not condemned by two
-of them. A document is kept if it passes the rules and its host's shrunk rate is
-low enough.
+of them. A document is kept if it passes the rules and its host does not fail far
+more often than hosts usually do.
 
 Everything is a DataFrame expression. A null or empty text has no words and fails.
 Documents without a host form a host of their own.
@@ -89,6 +89,14 @@ def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
                                | ~F.col("word_chars").between(shortest * F.col("n_words"), longest * F.col("n_words"))).drop("_n_lines")
 
 
+def _mean_and_variance(hosts: DataFrame) -> tuple[float, float]:
+    """Failure rate of all documents, and how much the hosts' own rates vary beyond what chance alone makes of them."""
+    rate = F.col("failed") / F.col("n")
+    total = hosts.agg(F.sum("failed").alias("failed"), F.sum("n").alias("n"), F.var_samp(rate).alias("variance"), F.avg(1 / F.col("n")).alias("noise")).first()
+    mean = (total["failed"] or 0) / (total["n"] or 1)
+    return mean, max((total["variance"] or 0) - mean * (1 - mean) * (total["noise"] or 0), 1e-6)
+
+
 def host_failure_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     """Per host: documents, failures and the failure rate shrunk by an empirical beta prior.
 
@@ -96,14 +104,23 @@ def host_failure_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     alone makes of them; where hosts do not differ beyond chance it outweighs any host.
     """
     hosts = measured.groupBy(quoted(host).alias("_host")).agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("failed"))
-    rate = F.col("failed") / F.col("n")
-    total = hosts.agg(F.sum("failed").alias("failed"), F.sum("n").alias("n"), F.var_samp(rate).alias("variance"), F.avg(1 / F.col("n")).alias("noise")).first()
-    mean = (total["failed"] or 0) / (total["n"] or 1)
-    between = max((total["variance"] or 0) - mean * (1 - mean) * (total["noise"] or 0), 1e-6)
+    mean, between = _mean_and_variance(hosts)
     weight = max(mean * (1 - mean) / between - 1, 1.0)
     return hosts.withColumn("host_rate", (F.col("failed") + mean * weight) / (F.col("n") + weight))
 
 
+def host_limit(rates: DataFrame, most_failures: float = MOST_HOST_FAILURES) -> float:
+    """The shrunk failure rate above which a host is rejected, ``most_failures`` at most.
+
+    It is far above the usual rate: three standard deviations of the prior, and at
+    least half of the way to a host that always fails. What is usual is taken from the
+    hosts that mostly pass, if there are any, so that many bad hosts do not excuse each other.
+    """
+    passing = rates.where("host_rate <= 0.5")
+    mean, between = _mean_and_variance(passing if passing.head(1) else rates)
+    return min(most_failures, max(mean + 3 * between ** 0.5, (1 + mean) / 2))
+
+
 def judge_documents(df: DataFrame, text: str = "text", host: str = "source", most_failures: float = MOST_HOST_FAILURES) -> DataFrame:
     """Adds the measures, ``failed``, ``host_rate`` and ``kept``.
 
@@ -112,11 +129,13 @@ def judge_documents(df: DataFrame, text: str = "text", host: str = "source", mos
     """
     others = [quoted(c) for c in df.columns if c != text and c.lower() not in ("failed", "host_rate", "kept")]
     measured = materialize(measure_texts(df, text).select(*[c for c in others], *MEASURES, "failed"), "quality-rules")
-    rates = host_failure_rates(measured, host).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rates = host_failure_rates(measured, host)
+    limit = host_limit(rates, most_failures)
+    rates = rates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = measured.withColumn("_salt", F.pmod(F.xxhash64(*[quoted(c) for c in measured.columns]), F.lit(SALTS)).cast("int"))
     joined = salted.join(rates.select("_host", "_salt", "host_rate"), quoted(host).eqNullSafe(F.col("_host")) & (salted["_salt"] == rates["_salt"]), "left")
     return joined.select(*[salted[c] for c in measured.columns], "host_rate",
-                         (~F.col("failed") & (F.col("host_rate") <= most_failures)).alias("kept"))
+                         (~F.col("failed") & (F.col("host_rate") <= limit)).alias("kept"))
 
 
 def document_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from martlake.llm import quality_rules as rules
 
 
@@ -52,5 +54,14 @@ def test_hosts_are_shrunk_and_joined_back(spark):
     assert out.where("source = 'good' and not kept").count() == 0
 
 
+def test_hosts_of_mostly_junk_are_rejected(spark):
+    good, bad = " ".join(map(str, range(60))), "short"
+    failing = {f"usual {i}": 2 + i % 5 for i in range(14)} | {"worse": 14} | {f"junk {i}": 34 for i in range(5)}  # of 40 documents
+    rows = [(bad if i < n else good, host) for host, n in failing.items() for i in range(40)]
+    out = rules.judge_documents(spark.createDataFrame(rows, "text string, source string"))
+    kept = {r["source"]: r["n"] for r in out.where("kept").groupBy("source").agg(F.count("*").alias("n")).collect()}
+    assert kept == {host: 40 - n for host, n in failing.items() if not host.startswith("junk")}
+
+
 def test_empty_table(spark):
     assert rules.judge_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
