@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm.arrays import add_fields, chunks
-from martlake.session import scratch_path
+from martlake.session import materialize, scratch_path
 
 TOKENIZER = "byte_bpe_50k"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -111,9 +111,31 @@ def totals(spark: SparkSession, path: str) -> DataFrame:
             .agg(*[F.sum(c).alias(c) for c in SUMS]).where("documents <> 0 or tokens <> 0 or characters <> 0"))
 
 
+def load_history(spark: SparkSession, path: str, docs: DataFrame) -> None:
+    """Brings a rollup to the totals of ``docs`` the way a living corpus gets there.
+
+    Half of the documents arrive first, a quarter of these as drafts of half their
+    length. The other half follows, together with some that are withdrawn later. Then
+    the drafts are revised and the withdrawn ones deleted, and that batch is sent twice.
+    """
+    part = F.pmod(F.xxhash64("text", "source", "lang"), F.lit(8))
+    draft = F.col("part") == 0
+    halves = F.substring("text", F.lit(1), F.floor(F.length("text") / 2).cast("int"))
+    numbered = docs.select("text", "source", "lang", part.alias("part"))
+    finals = numbered.withColumn("draft", F.lit(False))
+    drafts = numbered.where(draft).withColumn("text", halves).withColumn("draft", F.lit(True))
+    counted = materialize(count_tokens(finals.unionByName(drafts)).drop("text"), "token-counts")
+    final, early = counted.where("not draft"), counted.where("draft")
+    withdrawn = final.where("part = 1")
+    changes = revisions(early, final.where(draft)).unionByName(deletes(withdrawn))
+    commit_batch(spark, path, "first", inserts(final.where("part between 1 and 3").unionByName(early)))
+    commit_batch(spark, path, "second", inserts(final.where("part > 3").unionByName(withdrawn)))
+    for _ in range(2):
+        commit_batch(spark, path, "changes", changes)
+
+
 def corpus_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loads all documents into a new rollup as its first batch and returns the totals."""
+    """Loads all documents into a new rollup, in batches with revisions and deletes, and returns the totals."""
     path = scratch_path(spark, "token-rollup")
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("text", "source", "lang")
-    commit_batch(spark, path, "documents", inserts(count_tokens(docs)))
+    load_history(spark, path, spark.read.parquet(f"{source_dir}/documents.parquet"))
     return totals(spark, path)

@@ -40,6 +40,16 @@ def test_unfinished_and_double_attempts_do_not_count(spark, tmp_path):
     assert now(spark, path) == recount(docs)
 
 
+def test_a_history_of_batches_ends_in_the_totals_of_all(spark, tmp_path):
+    rows = [(f"text number {i} " * (i % 5), f"s{i % 3}", "en") for i in range(200)] + [("twice", "s", None)] * 2 + [(None, None, None), ("", "s", "de")]
+    docs = spark.createDataFrame(rows, "text string, source string, lang string")
+    tr.load_history(spark, str(tmp_path), docs)
+    assert now(spark, str(tmp_path)) == recount(tr.count_tokens(docs))
+    sums = spark.read.parquet(f"{tmp_path}/sums")
+    assert sums.select("batch").distinct().count() == 3 and sums.select("attempt").distinct().count() == 3
+    assert sums.where("documents < 0 and tokens < 0").count() > 0
+
+
 def test_empty_table(spark, tmp_path):
     none = tr.count_tokens(spark.createDataFrame([], DOCS))
     assert tr.commit_batch(spark, str(tmp_path), "1", tr.inserts(none)) and now(spark, str(tmp_path)) == []
