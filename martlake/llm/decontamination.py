@@ -13,6 +13,8 @@ Items without text have no windows; an item without an id is written as ``null``
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -21,10 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm.arrays import add_fields, chunks
+from martlake.session import materialize
 
 WINDOW = 13
 MOST_ITEM_BYTES = 64 << 20
 
+FIELDS = ["n_words", "n_hit", "items", "hits"]
+RESULT_SCHEMA = "struct<n_words:bigint,n_hit:bigint,items:array<string>,hits:array<struct<start:int,end:int>>>"
+
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(128)).lower() + bytes(range(128, 256)))
 _INSIDE = np.frombuffer(_FOLD, np.uint8) != 32
 
@@ -101,25 +107,62 @@ def _automaton(items, size: int) -> Automaton:
     return _automata[key]
 
 
-def read_items(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", most_bytes: int = MOST_ITEM_BYTES) -> list[tuple[str, str]]:
-    """Ids and texts of a test set. Workers hold all of it, so one of over ``most_bytes`` is refused, to be given in parts."""
+def read_items(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", most_bytes: int = MOST_ITEM_BYTES) -> Iterator[list[tuple[str, str]]]:
+    """Ids and texts of a test set, in parts of about ``most_bytes`` at most, as workers hold all of a part. An item is never split."""
     rows = benchmark.where(F.col(text).isNotNull())
     size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    if size > most_bytes:
-        raise ValueError(f"the items have {size} bytes; give at most {most_bytes} at a time")
-    return sorted((str(i) if i is not None else "null", t) for i, t in rows.select(item_id, text).collect())
+    parts = 1 if size <= most_bytes else -(-2 * size // most_bytes)
+    for i in range(parts):
+        part = rows.where(F.pmod(F.xxhash64(item_id, text), F.lit(parts)) == i) if parts > 1 else rows
+        yield sorted((str(i) if i is not None else "null", t) for i, t in part.select(item_id, text).collect())
+
 
+def unite(text: str, hits: list[dict], items: list[str]) -> dict:
+    """What one automaton would have found, from the hits of several; words that more than one has hit count once."""
+    united = []
+    for h in sorted(hits, key=lambda h: h["start"]):
+        if united and h["start"] < united[-1]["end"]:
+            united[-1]["end"] = max(united[-1]["end"], h["end"])
+        else:
+            united.append(dict(h))
+    return {"n_words": len(normalised_words(text)), "n_hit": sum(len(normalised_words(text[h["start"]:h["end"]])) for h in united),
+            "items": sorted(set(items)), "hits": united}
 
-def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text", size: int = WINDOW) -> DataFrame:
-    """Adds ``n_words``, ``n_hit`` (words inside windows), ``items`` (ids found) and ``hits`` (offsets in the original)."""
-    items = df.sparkSession.sparkContext.broadcast(read_items(benchmark))
 
-    @F.arrow_udf("struct<n_words:bigint,n_hit:bigint,items:array<string>,hits:array<struct<start:int,end:int>>>")
+def _match(df: DataFrame, items: list[tuple[str, str]], text: str, size: int) -> DataFrame:
+    shared = df.sparkSession.sparkContext.broadcast(items)
+
+    @F.arrow_udf(RESULT_SCHEMA)
     def match(column: pa.Array) -> pa.Array:
-        automaton = _automaton(items, size)
+        automaton = _automaton(shared, size)
         return pa.array([automaton.match(t or "") for part in chunks(column) for t in part.to_pylist()], RESULT)
 
-    return add_fields(df, match(F.col(text)), ["n_words", "n_hit", "items", "hits"])
+    return add_fields(df, match(F.col(text)), FIELDS)
+
+
+def find_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text", size: int = WINDOW, most_bytes: int = MOST_ITEM_BYTES) -> DataFrame:
+    """Adds ``n_words``, ``n_hit`` (words inside windows), ``items`` (ids found) and ``hits`` (offsets in the original).
+
+    A benchmark of over ``most_bytes`` is searched for part by part, and the hits of each document are united.
+    """
+    parts = read_items(benchmark, most_bytes=most_bytes)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return _match(df, first, text, size)
+    rows = df.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("at"))
+    rows = materialize(rows, "numbered-texts")  # written, hence fixed
+    found = None
+    for items in chain([first, second], parts):
+        some = materialize(_match(rows.select("at", "text"), items, "text", size).where("n_hit > 0").select("at", "items", "hits"), "benchmark-hits")
+        found = some if found is None else found.unionByName(some)
+    found = found.groupBy("at").agg(F.flatten(F.collect_list("items")).alias("items"), F.flatten(F.collect_list("hits")).alias("hits"))
+
+    @F.arrow_udf(RESULT_SCHEMA)
+    def united(texts: pa.Array, hits: pa.Array, items: pa.Array) -> pa.Array:
+        return pa.array([unite(t or "", h or [], i or []) for t, h, i in zip(texts.to_pylist(), hits.to_pylist(), items.to_pylist())], RESULT)
+
+    both = rows.join(found, "at", "left").select("row", united("text", "hits", "items").alias("_united"))
+    return add_fields(both.select("row.*", "_united"), F.col("_united"), FIELDS).drop("_united")
 
 
 def is_contaminated(least_share: int = 20) -> Column:

@@ -55,3 +55,13 @@ def test_odd_rows_and_dropping(spark):
     assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [2, 2, 4]
     assert dc.find_contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
     assert dc.drop_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_a_benchmark_in_parts_finds_the_same(spark):
+    rng = random.Random(8)
+    say = lambda n: "".join(rng.choice(["a", "B", "é🎉", "c1"]) + rng.choice([" ", ", ", "\n"]) for _ in range(n))
+    items = spark.createDataFrame([(i, say(5)) for i in range(12)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, say(60), "x") for i in range(40)] + [(40, None, None)], "doc_id long, text string, items string")
+    assert len(list(dc.read_items(items, most_bytes=100))) > 2
+    whole, parts = dc.find_contamination(docs, items, size=3), dc.find_contamination(docs, items, size=3, most_bytes=100)
+    assert parts.columns == whole.columns and sorted(parts.collect(), key=lambda r: r["doc_id"]) == whole.orderBy("doc_id").collect()
