@@ -40,6 +40,8 @@ def _letters(lower: bool) -> np.ndarray:
 
 
 _CODES = {lower: _letters(lower) for lower in (False, True)}
+# Each byte with A-Z folded to a-z.
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # Which bytes belong to words: all but ASCII white space, or only letters, digits and all beyond ASCII.
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[list(WHITE_SPACE)] = False
