@@ -29,7 +29,7 @@ import re
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +87,8 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.size_a, self.size_b = (np.array([len(t) for t in side]) for side in (self.bytes_a, self.bytes_b))
+        # Ids as they are written: within a group before a comma, last on side A before a bar, last on side B before a semicolon.
+        self.names = [f"{i}{end}" for side, last in ((entries, "|"), (pieces, ";")) for end in ("," + last) for i in range(len(side))]
         self._clear()
 
     def _clear(self) -> None:
@@ -100,7 +102,8 @@ class Aligner:
         """Encodes chunks not met before; those not given back byte by byte get -1 tokens."""
         raw = [b" " + c.encode() for c in new]
         ids = [[e.ids for e in self.a.encode_batch_fast([" " + c for c in new], add_special_tokens=False)], self.b.encode(new, num_threads=1)]
-        whole = [all(b"".join(map(side.__getitem__, i)) == r for side, i in zip((self.bytes_a, self.bytes_b), both)) for r, *both in zip(raw, *ids)]
+        given = [[b"".join(map(side.__getitem__, i)) for i in own] for side, own in zip((self.bytes_a, self.bytes_b), ids)]
+        whole = [r == a == b for r, a, b in zip(raw, *given)]
         for good in (True, False):
             some = [i for i, w in enumerate(whole) if w == good]
             for i in some:
@@ -122,14 +125,11 @@ class Aligner:
         in_a, in_b = np.bincount(of_a, minlength=len(ends)), np.bincount(of_b, minlength=len(ends))
         chunk = np.repeat(np.arange(len(sizes)), groups)
 
-        names_a, names_b, written, i, j = [*map(str, a.tolist())], [*map(str, b.tolist())], [], 0, 0
-        for x, y in zip(in_a.tolist(), in_b.tolist()):
-            written.append(f"{','.join(names_a[i:i + x])}|{','.join(names_b[j:j + y])}")
-            i, j = i + x, j + y
-        at = 0
-        for n in groups.tolist():
-            self.written.append(";".join(written[at:at + n]))
-            at += n
+        last_a, last_b = (np.diff(of, append=-1) != 0 for of in (of_a, of_b))
+        names = np.concatenate([a + len(self.size_a) * last_a, 2 * len(self.size_a) + b + len(self.size_b) * last_b])
+        names = names[np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")]
+        names, stops = [*map(self.names.__getitem__, names.tolist())], np.cumsum(n_a + n_b).tolist()
+        self.written += ["".join(names[i:j]) for i, j in zip([0, *stops], stops)]
 
         # Each distinct A id of a group with each distinct B id, weighted by how often both occur there.
         (key_a, times_a), (key_b, times_b) = (np.unique(of << 32 | ids, return_counts=True) for of, ids in ((of_a, a), (of_b, b)))
@@ -150,14 +150,14 @@ class Aligner:
         split = [CUT.split(t) if t else [] for t in texts]
         if new := list({c for found in split for c in found} - self.index.keys()):
             self.learn(new)
-        found = np.fromiter((self.index[c] for s in split for c in s), np.int64)
+        found = np.array([*map(self.index.__getitem__, chain.from_iterable(split))], np.int64)
         text = np.repeat(np.arange(len(texts)), [len(s) for s in split])
         void = np.bincount(text, self.numbers[found, 0] < 0, len(texts)) > 0
         found, text = found[~void[text]], text[~void[text]]
         numbers = np.stack([np.bincount(text, self.numbers[found, i], len(texts)).astype(np.int64) for i in range(4)], axis=1)
         digests, at = [], 0
         for n in np.bincount(text, minlength=len(texts)).tolist():
-            digests.append(sha256(";".join(map(self.written.__getitem__, found[at:at + n].tolist())).encode()).hexdigest() if n else "")
+            digests.append(sha256("".join(map(self.written.__getitem__, found[at:at + n].tolist()))[:-1].encode()).hexdigest() if n else "")
             at += n
 
         both, often = np.unique(text << 32 | found, return_counts=True)
