@@ -31,6 +31,35 @@ def strip_spaces(c) -> Column:
     return F.btrim(col_(c), F.lit(EDGE_SPACE))
 
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DAY = r"^[0-9]+-[0-9]+-[0-9]+$"
+TIME_WITHOUT_ZONE = r"^[^:]*[T ][0-9]+(:[0-9]+){1,2}([.][0-9]+)?$"
+
+
+def text_to_double(text) -> Column:
+    """The number that a text spells, white space around it aside; null for anything else, ``nan`` included."""
+    t = clean_string(text)
+    return F.when(t.rlike(NUMBER), t.try_cast("double"))
+
+
+def whole_number(number) -> Column:
+    """A number as a long; null unless it is whole, so 2.0 becomes 2 and 2.5 nothing."""
+    return F.when(col_(number) % 1 == 0, col_(number).try_cast("long"))
+
+
+def text_to_long(text) -> Column:
+    """The whole number that a text spells, ``2.0`` being 2; null for anything else. All digits of a long count."""
+    t = clean_string(text)
+    return whole_number(F.when(t.rlike(NUMBER), t.try_cast("decimal(38,10)")))
+
+
+def text_to_utc(text) -> Column:
+    """The moment that a text spells, read in UTC unless it names a zone; null for anything else."""
+    t = clean_string(text)
+    zoned = F.when(t.rlike(DAY), F.concat(t, F.lit("T00:00:00Z"))).when(t.rlike(TIME_WITHOUT_ZONE), F.concat(t, F.lit("Z"))).otherwise(t)
+    return F.when(t.rlike("^[0-9]+-"), zoned.try_cast("timestamp"))
+
+
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

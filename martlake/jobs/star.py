@@ -6,16 +6,22 @@ Parquet file per source table, and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.plans import cubes, star
 from martlake.schemas import SOURCE_KEYS, STAR_TABLES
 from martlake.operators.staging import stage
-from martlake.session import scratch_path
+from martlake.plans.warehouse import replace_table
+from martlake.session import checkpoint_root, materialize, scratch_path
 from martlake.sources.tables import read_source, read_sources
 
 
+log = logging.getLogger(__name__)
+
+
 def staged_sources(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
     return {n: t.df for n, t in star.stage_sources(read_sources(spark, source_dir, names)).items()}
 
@@ -24,34 +30,42 @@ def _stage_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return stage(read_source(spark, source_dir, name), SOURCE_KEYS[name], name).df
 
 
+def _stage_and_report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Writes the staged table, logs how many rows were read, kept and removed, and returns it read back."""
+    staged = stage(read_source(spark, source_dir, name), SOURCE_KEYS[name], name)
+    rows = materialize(staged.df, name)
+    log.info("staged %s: %s", name, staged.report())
+    return rows
+
+
 def stage_purchase_orders(spark, source_dir):
     """Orders with trimmed strings, only complete rows, exact repeats removed."""
-    return _stage_one(spark, source_dir, "purchase_orders")
+    return _stage_and_report(spark, source_dir, "purchase_orders")
 
 
 def stage_order_items(spark, source_dir):
     """Order lines with trimmed strings, only complete rows, exact repeats removed."""
-    return _stage_one(spark, source_dir, "order_items")
+    return _stage_and_report(spark, source_dir, "order_items")
 
 
 def stage_order_payments(spark, source_dir):
     """Payments with trimmed strings, only complete rows, exact repeats removed."""
-    return _stage_one(spark, source_dir, "order_payments")
+    return _stage_and_report(spark, source_dir, "order_payments")
 
 
 def stage_order_customers(spark, source_dir):
     """Per-order customer records with trimmed strings, only complete rows, no repeats."""
-    return _stage_one(spark, source_dir, "order_customers")
+    return _stage_and_report(spark, source_dir, "order_customers")
 
 
 def stage_products(spark, source_dir):
     """Products with trimmed strings, only complete rows, exact repeats removed."""
-    return _stage_one(spark, source_dir, "products")
+    return _stage_and_report(spark, source_dir, "products")
 
 
 def stage_sellers(spark, source_dir):
     """Sellers with trimmed strings, only complete rows, exact repeats removed."""
-    return _stage_one(spark, source_dir, "sellers")
+    return _stage_and_report(spark, source_dir, "sellers")
 
 
 def payment_summary(spark, source_dir):
@@ -116,15 +130,20 @@ def build_star_schema(spark, source_dir):
     return star_counts(written)
 
 
+def _save_cube(cube: DataFrame, name: str) -> DataFrame:
+    """Replaces the cube saved under this name in the shared folder."""
+    return replace_table(cube, f"{checkpoint_root(cube.sparkSession)}/cubes", name)
+
+
 def sales_cube(spark, source_dir):
     """Sales cells at min_sup 0.2 after keeping the top 500 by average line value."""
     result = cubes.sales_cube(star_schema(spark, source_dir), 0.2, 500)
-    return cubes.save_cube(result, scratch_path(spark, "sales_cube"))
+    return _save_cube(result, cubes.SALES_CUBE)
 
 
 def sales_cube_no_limit(spark, source_dir):
     result = cubes.sales_cube(star_schema(spark, source_dir), 0.1, None)
-    return cubes.save_cube(result, scratch_path(spark, "sales_cube"))
+    return _save_cube(result, cubes.SALES_CUBE)
 
 
 def sales_cube_all_cells(spark, source_dir):
@@ -137,12 +156,12 @@ def sales_cube_by_state(spark, source_dir):
 
 def logistics_cube(spark, source_dir):
     result = cubes.logistics_cube(star_schema(spark, source_dir), 0.1, 500)
-    return cubes.save_cube(result, scratch_path(spark, "logistics_cube"))
+    return _save_cube(result, cubes.LOGISTICS_CUBE)
 
 
 def logistics_cube_no_limit(spark, source_dir):
     result = cubes.logistics_cube(star_schema(spark, source_dir), 0.1, None)
-    return cubes.save_cube(result, scratch_path(spark, "logistics_cube"))
+    return _save_cube(result, cubes.LOGISTICS_CUBE)
 
 
 def logistics_cube_by_seller_state(spark, source_dir):

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from martlake.jobs.star import staged_sources
+from martlake.jobs.star import staged_sources, star_schema
 from martlake.plans import star
 from martlake.session import materialize, scratch_path
 from martlake.streaming.fact_stream import run_fact_stream
 from martlake.streaming.monthly_counts import run_monthly_counts
+from martlake.streaming.sales_cells import run_sales_stream
 
 
 def file_pattern(source_dir: str, name: str) -> str:
@@ -28,6 +29,16 @@ def stream_fact_sales_append(spark, source_dir):
                            f"{root}/fact_sales", f"{root}/checkpoint")
 
 
+def stream_sales_cube(spark, source_dir):
+    """Order lines read as a stream into the cells of the sales cube, against dimensions built once."""
+    dimensions = star_schema(spark, source_dir)
+    staged = staged_sources(spark, source_dir, ["purchase_orders", "order_payments"])
+    attributes = star.order_attributes(staged["purchase_orders"], star.payment_summary(staged["order_payments"]))
+    keys = star.order_keys(attributes, dimensions["dim_customer"], dimensions["dim_order_info"])
+    root = scratch_path(spark, "sales_stream")
+    return run_sales_stream(spark, file_pattern(source_dir, "order_items"), keys, dimensions, f"{root}/cells", f"{root}/checkpoint")
+
+
 def stream_monthly_order_counts(spark, source_dir):
     """Orders per purchase month, kept as streaming state over the order files."""
     root = scratch_path(spark, "monthly_stream")

@@ -30,6 +30,11 @@ def run_etl(spark, source_dir):
     return etl.run_etl(spark, raw_sources(spark, source_dir), scratch_path(spark, "etl"))
 
 
+def refresh_warehouse_and_cubes(spark, source_dir):
+    """Load a new warehouse, build both iceberg cubes from it, and count the rows of all eight tables."""
+    return etl.refresh(spark, raw_sources(spark, source_dir), scratch_path(spark, "refresh"))
+
+
 def warehouse_table_counts(spark, source_dir):
     """Row counts of the tables found in the warehouse after one run into an empty warehouse."""
     root = scratch_path(spark, "etl")

@@ -17,6 +17,8 @@ from martlake.operators.iceberg import iceberg, rollup_axis, validate_min_sup
 from martlake.session import materialize
 
 SALES_DIMS = ["year", "payment_type", "customer_state", "product_category_name"]
+SALES_CUBE = "iceberg_sales_growth_cube"  # names of the saved cubes
+LOGISTICS_CUBE = "iceberg_logistics_risk_cube"
 LOGISTICS_DIMS = ["year", "seller_state", "customer_state", "product_category_name"]
 
 
@@ -82,9 +84,3 @@ def sales_by_state(cube: DataFrame, n: int = 12) -> DataFrame:
 def late_orders_by_seller_state(cube: DataFrame, n: int = 12) -> DataFrame:
     """Summed late orders of surviving cells; an order late in several cells counts per cell."""
     return rollup_axis(cube, "seller_state", "late_orders", n)
-
-
-def save_cube(cube: DataFrame, path: str) -> DataFrame:
-    """Replace the saved cube at ``path`` with this result and return the saved table."""
-    cube.write.mode("overwrite").parquet(path)
-    return cube.sparkSession.read.parquet(path)

@@ -14,7 +14,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.plans import star, warehouse
+from martlake.operators.iceberg import validate_min_sup
+from martlake.plans import cubes, star, warehouse
 from martlake.schemas import SOURCE_TABLES, STAR_TABLES
 from martlake.sources import snapshots
 from martlake.sources.tables import conform
@@ -80,3 +81,20 @@ def run_etl(spark: SparkSession, sources: dict[str, DataFrame], root: str, skip_
         for r in loaded:
             log.info("warehouse %s: %d inserted, %d rows", r.table_name, r.rows_inserted, r.rows_after)
     return warehouse.table_counts(spark, wh_root)
+
+
+def refresh(spark: SparkSession, sources: dict[str, DataFrame], root: str, sales_min_sup: float = 0.2,
+            logistics_min_sup: float = 0.1, k: int | None = 500) -> DataFrame:
+    """Load the warehouse, rebuild both saved cubes from its own tables, and count the rows of every table.
+
+    The thresholds are checked before anything is loaded. Star tables are only appended
+    to, cubes are replaced, so a second run on the same sources leaves all counts as they are.
+    """
+    for min_sup in (sales_min_sup, logistics_min_sup):
+        validate_min_sup(min_sup)
+    run_etl(spark, sources, root)
+    warehouse_root = f"{root}/warehouse"
+    tables = {name: warehouse.read_table(spark, warehouse_root, name) for name in STAR_TABLES}
+    warehouse.replace_table(cubes.sales_cube(tables, sales_min_sup, k), warehouse_root, cubes.SALES_CUBE)
+    warehouse.replace_table(cubes.logistics_cube(tables, logistics_min_sup, k), warehouse_root, cubes.LOGISTICS_CUBE)
+    return warehouse.table_counts(spark, warehouse_root)

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) of the seller and price reports."""
 
+from martlake.plans.star_sql import STAR_CTES
+
 EDGE_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 SELLER_LATE_RATE_SQL = f"""
@@ -28,3 +30,16 @@ FROM (SELECT DISTINCT * FROM order_items) i LEFT JOIN categories c ON c.product_
 WHERE i.price IS NOT NULL AND NOT isnan(i.price)
 GROUP BY c.product_category_name
 """
+
+CATEGORY_SALES_GROWTH_SQL = STAR_CTES + """,
+monthly AS (
+  SELECT make_date(year::INT, month::INT, 1) AS first_day, product_category_name AS category, sum(total_item_value) AS revenue
+  FROM fact_sales JOIN dim_date USING (date_key) LEFT JOIN dim_product USING (product_key) GROUP BY ALL
+), compared AS (
+  SELECT m.*, coalesce(p.revenue, 0) AS previous
+  FROM monthly m LEFT JOIN monthly p ON p.first_day = m.first_day - INTERVAL 1 MONTH AND p.category IS NOT DISTINCT FROM m.category
+)
+SELECT strftime(first_day, '%Y-%m') AS month, category AS product_category_name, revenue AS total_revenue, previous AS previous_revenue,
+       CASE WHEN previous <> 0 THEN round((revenue - previous) / previous, 6) END AS growth
+FROM compared
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from martlake.operators.keys import dense_keys
 from martlake.schemas import STAR_TABLES
 from martlake.session import checkpoint_root, materialize
-from martlake.sources.snapshots import exists, list_dir
+from martlake.sources.snapshots import complete_runs, exists, list_dir, new_run_id, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,22 @@ def create_warehouse(spark: SparkSession, root: str, schemas: dict) -> None:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """A table of the warehouse; of one that is replaced as a whole, the newest complete version."""
+    runs = complete_runs(spark, root, name)
+    return spark.read.parquet(runs[-1] if runs else table_path(root, name))
+
+
+def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Saves ``df`` as the new version of a table and returns it read back.
+
+    The version before stays in use until this one is complete, and its files stay for
+    those still reading them. Later jobs of the session, or of all sessions that share a
+    catalog, read the table by its name alone: ``spark.table(name)``.
+    """
+    spark = df.sparkSession
+    path = write_snapshot(df, root, name, new_run_id())
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
 
 
 def _load_dimension(spark, root, name, batch: DataFrame):
@@ -110,7 +125,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every table found by listing the warehouse folder."""
     names = sorted(e["name"] for e in list_dir(spark, root)
                    if e["is_dir"] and not e["name"].startswith(("_", ".")))
-    parts = [spark.read.parquet(table_path(root, n)).agg(F.count(F.lit(1)).alias("rows"))
+    parts = [read_table(spark, root, n).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias("table_name"), "rows") for n in names]
     if not parts:
         return spark.createDataFrame([], "table_name string, rows long")

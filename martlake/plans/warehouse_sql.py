@@ -39,3 +39,9 @@ WAREHOUSE_FOREIGN_KEY_CHECK_SQL = star_sql.STAR_CTES + "\nUNION ALL ".join(
     f"(SELECT CAST(count(*) AS BIGINT) FROM fact_sales f WHERE f.{k} IS NOT NULL "
     f"AND NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{k} = f.{k})) AS dangling_rows"
     for k, d in _REFERENCES)
+
+REFRESH_WAREHOUSE_AND_CUBES_SQL = f"""
+SELECT table_name, rows FROM ({star_sql.STAR_COUNTS_SQL})
+UNION ALL SELECT 'iceberg_sales_growth_cube', count(*) FROM ({star_sql.SALES_CUBE_SQL})
+UNION ALL SELECT 'iceberg_logistics_risk_cube', count(*) FROM ({star_sql.LOGISTICS_CUBE_SQL})
+"""

@@ -10,11 +10,3 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     (df.write.mode("overwrite").option("header", True).option("sep", sep)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
-
-
-def read_csv(spark, path: str, schema=None, sep: str = ",") -> DataFrame:
-    """Headed CSV or TSV; with a schema the columns are typed, else all strings."""
-    reader = spark.read.option("header", True).option("sep", sep)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)

@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller wrote itself in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def new_run_id() -> str:
     """Sortable run id: UTC time to the microsecond plus a short random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f") + "_" + uuid.uuid4().hex[:6]

@@ -29,10 +29,14 @@ FACT_COLUMNS = ["order_id", "order_id_item", "date_key", "customer_key", "produc
                 "order_info_key", "price", "freight_value", "total_item_value"]
 
 
-def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Order-line files under ``path`` (a folder or a file pattern) read as a stream."""
-    return spark.readStream.schema(SOURCE_SCHEMAS["order_items"]) \
-        .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+def stream_files(spark: SparkSession, name: str, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files of a source table under ``path`` (a folder or a file pattern) read as a stream, all that are there at once unless limited."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    return (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(path)
+
+
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_files(spark, "order_items", path, max_files_per_trigger)
 
 
 def fact_rows(lines: DataFrame, keys_by_order: DataFrame, dim_product: DataFrame, dim_seller: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.columns import utc_date
 from martlake.plans.quality_sql import MONTHLY_ORDER_COUNTS_SQL
-from martlake.schemas import SOURCE_SCHEMAS
+from martlake.streaming.fact_stream import stream_files
 
 # Once the stream has read every order, the counts equal the batch monthly counts.
 STREAM_MONTHLY_ORDER_COUNTS_RESULT_SQL = MONTHLY_ORDER_COUNTS_SQL
@@ -27,10 +27,9 @@ def monthly_counts(orders: DataFrame) -> DataFrame:
 
 
 def run_monthly_counts(spark: SparkSession, orders_path: str, result_path: str, checkpoint: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every available order file, stop, and return the current monthly counts."""
-    orders = spark.readStream.schema(SOURCE_SCHEMAS["purchase_orders"]) \
-        .option("maxFilesPerTrigger", max_files_per_trigger).parquet(orders_path)
+    orders = stream_files(spark, "purchase_orders", orders_path, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import rows_of_spark
+from conftest import assert_same, rows_of_spark
 from martlake.jobs import quality as quality_jobs
 from martlake.jobs import star as star_jobs
 from martlake.jobs import streaming as jobs
 from martlake.plans import star
 from martlake.streaming.fact_stream import run_fact_stream
 from martlake.streaming.monthly_counts import run_monthly_counts
+from martlake.streaming.sales_cells import STREAM_SALES_CUBE_RESULT_SQL, current_cells, run_sales_stream
 
 
 def test_stream_fact_equals_batch_fact(spark, odd_dir):
@@ -59,3 +60,24 @@ def test_monthly_restart_does_not_double_count(spark, odd_dir):
     run_monthly_counts(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ckpt")
     again = run_monthly_counts(spark, f"{work}/in/*/*.parquet", f"{work}/out", f"{work}/ckpt")
     assert rows_of_spark(again) == rows_of_spark(quality_jobs.monthly_order_counts(spark, odd_dir))
+
+
+def test_sales_cells_in_parts_with_repeats_and_a_restart(spark, odd_dir):
+    from martlake.sources.tables import read_source
+    work = tempfile.mkdtemp(prefix="stream-")
+    items = read_source(spark, odd_dir, "order_items")
+    dims = star_jobs.star_schema(spark, odd_dir)
+    staged = star_jobs.staged_sources(spark, odd_dir, ["purchase_orders", "order_payments"])
+    attrs = star.order_attributes(staged["purchase_orders"], star.payment_summary(staged["order_payments"]))
+    keys = star.order_keys(attrs, dims["dim_customer"], dims["dim_order_info"])
+    run = lambda: run_sales_stream(spark, f"{work}/in/*/*.parquet", keys, dims, f"{work}/cells", f"{work}/ckpt", 1)
+    _split(spark, items, f"{work}/in", 2)
+    run()
+    # The whole table arrives once more, so that every line is repeated across the restart.
+    items.coalesce(1).write.parquet(f"{work}/in/again")
+    assert_same(run(), odd_dir, STREAM_SALES_CUBE_RESULT_SQL)
+    assert rows_of_spark(run()) == rows_of_spark(current_cells(spark, f"{work}/cells"))
+
+
+def test_streamed_sales_cube_equals_batch(spark, sf_small):
+    assert_same(jobs.stream_sales_cube(spark, sf_small), sf_small, STREAM_SALES_CUBE_RESULT_SQL)

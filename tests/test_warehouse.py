@@ -114,3 +114,15 @@ def test_tables_without_success_markers_keep_their_rows(spark, tmp_path):
     for _ in range(2):
         warehouse.create_warehouse(spark, str(tmp_path), schemas)
     assert {n: warehouse.read_table(spark, str(tmp_path), n).count() for n in STAR_TABLES} == {n: 2 * (n == "dim_seller") for n in STAR_TABLES}
+
+
+def test_refresh_twice_leaves_all_counts(spark, odd_dir, tmp_path):
+    sources = jobs.raw_sources(spark, odd_dir)
+    first = rows_of_spark(etl.refresh(spark, sources, str(tmp_path)))
+    assert_same(etl.refresh(spark, sources, str(tmp_path)), odd_dir, warehouse_sql.REFRESH_WAREHOUSE_AND_CUBES_SQL)
+    assert len(first) == 8
+    saved = spark.table("iceberg_sales_growth_cube")
+    assert rows_of_spark(saved) == rows_of_spark(warehouse.read_table(spark, f"{tmp_path}/warehouse", "iceberg_sales_growth_cube"))
+    with pytest.raises(ValueError):
+        etl.refresh(spark, sources, str(tmp_path / "other"), logistics_min_sup=0.95)
+    assert not (tmp_path / "other").exists()
