@@ -58,9 +58,11 @@ _POWERS: dict[str, np.ndarray] = {}
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_POWERS.get("up", ())) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        _POWERS["up"], _POWERS["down"] = _powers(_ROOT, size), _powers(_UNROOT, size)
+    """Powers for texts of up to ``n`` bytes; those for longer ones than a chunk are not kept."""
+    if n > CHUNK_BYTES + 1:
+        return _powers(_ROOT, n), _powers(_UNROOT, n)
+    if not _POWERS:
+        _POWERS["up"], _POWERS["down"] = _powers(_ROOT, CHUNK_BYTES + 1), _powers(_UNROOT, CHUNK_BYTES + 1)
     return _POWERS["up"], _POWERS["down"]
 
 
@@ -151,9 +153,11 @@ def table_slices(table: np.ndarray) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts], pa.binary())], ["slice", "part"])
 
 
-def add_tables(slices: DataFrame, kind: type) -> np.ndarray:
+def add_tables(slices: DataFrame, kind: type, most: int | None = None) -> np.ndarray:
     """The sum of the tables of all tasks, number by number; empty if no task sent one.
 
+    Sums above ``most`` become ``most``, and the result then has the numbers' own type.
+
     Slices are added up one by one wherever they arrive, so no task holds more than
     one table, and the result has one table's size whatever the input.
     """
@@ -165,10 +169,12 @@ def add_tables(slices: DataFrame, kind: type) -> np.ndarray:
             for i, part in zip(batch[0].to_pylist(), batch[1]):
                 own = np.frombuffer(part.as_buffer(), kind)
                 sums[i] = sums[i] + own if i in sums else own.astype(wide)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slice", "part"])
+        done = [s if most is None else np.minimum(s, most).astype(kind) for s in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in done], pa.binary())], ["slice", "part"])
 
     found = dict(map(tuple, slices.repartition("slice").mapInArrow(add, "slice bigint, part binary").collect()))
-    return np.concatenate([np.frombuffer(found[i], wide) for i in sorted(found)]) if found else np.zeros(0, wide)
+    result = wide if most is None else kind
+    return np.concatenate([np.frombuffer(found[i], result) for i in sorted(found)]) if found else np.zeros(0, result)
 
 
 def quoted(name: str) -> Column:

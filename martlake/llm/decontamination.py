@@ -26,7 +26,7 @@ from martlake.llm.arrays import add_fields, chunks
 from martlake.session import materialize
 
 WINDOW = 13
-MOST_ITEM_BYTES = 64 << 20
+MOST_ITEM_BYTES = 512 << 10  # an automaton takes some 330 bytes for each byte of its items
 
 FIELDS = ["n_words", "n_hit", "items", "hits"]
 RESULT_SCHEMA = "struct<n_words:bigint,n_hit:bigint,items:array<string>,hits:array<struct<start:int,end:int>>>"
@@ -95,18 +95,6 @@ class Automaton:
         return found
 
 
-_automata: dict[int, Automaton] = {}
-
-
-def _automaton(items, size: int) -> Automaton:
-    """One automaton for each worker process and set of items."""
-    key = hash((size, *items.value))
-    if key not in _automata:
-        _automata.clear()
-        _automata[key] = Automaton(items.value, size)
-    return _automata[key]
-
-
 def read_items(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", most_bytes: int = MOST_ITEM_BYTES) -> Iterator[list[tuple[str, str]]]:
     """Ids and texts of a test set, in parts of about ``most_bytes`` at most, as workers hold all of a part. An item is never split."""
     rows = benchmark.where(F.col(text).isNotNull())
@@ -133,9 +121,10 @@ def _match(df: DataFrame, items: list[tuple[str, str]], text: str, size: int) ->
     shared = df.sparkSession.sparkContext.broadcast(items)
 
     @F.arrow_udf(RESULT_SCHEMA)
-    def match(column: pa.Array) -> pa.Array:
-        automaton = _automaton(shared, size)
-        return pa.array([automaton.match(t or "") for part in chunks(column) for t in part.to_pylist()], RESULT)
+    def match(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = Automaton(shared.value, size)
+        for column in columns:
+            yield pa.array([automaton.match(t or "") for part in chunks(column) for t in part.to_pylist()], RESULT)
 
     return add_fields(df, match(F.col(text)), FIELDS)
 

@@ -13,10 +13,10 @@ of each, their prefixes.
    member stays if a sketch of fixed size, which bounds how far two sets differ,
    allows it a partner. Pairs of these are verified on whole sets.
 
-Only components are wanted, so pairs within one are not all looked at: first each
-set is compared with one hub, of those that the shingles of its prefix are held
-against the one it shares most of them with. What this links is one component, and
-after that only sets of different components are compared.
+Only components are wanted, so pairs within one are not all looked at: in a few rounds
+every shingle draws one of its sets as a hub, and each set is compared with the nearest
+hub that it meets. What this links is one component, and after that only sets of
+different components are compared.
 
 The order comes from counts of shingles in a table of fixed size. Sharing a slot
 makes a shingle look more frequent, which costs time but never a link.
@@ -39,8 +39,10 @@ from martlake.session import materialize
 
 SHINGLE = 5
 PERCENT = 75
-COUNT_SLOTS = 1 << 20
-HUB_ROUNDS = 2
+COUNT_SLOTS = 1 << 23
+MOST_COUNTED = 255
+WANTED_SLOTS = 1 << 20
+HUB_ROUNDS = 3
 SKETCH_BITS = 512
 
 
@@ -79,17 +81,19 @@ def prefix_of(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def count_in_slots(df: DataFrame, values: str, slots: int = COUNT_SLOTS) -> np.ndarray:
-    """How many hashes fall into each slot. ``values`` names a column of texts, whose shingles count, or of hashes."""
+    """How many hashes fall into each slot, up to ``MOST_COUNTED``. ``values`` names a column of texts, whose shingles count, or of hashes."""
     texts = dict(df.dtypes)[values] == "string"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(slots, np.int64)
+        table = np.zeros(slots, np.uint8)
         for batch in batches:
-            hashes = np.concatenate([_NONE, *shingle_sets(batch[0])]) if texts else batch[0].to_numpy(zero_copy_only=False).view(np.uint64)
-            table += np.bincount(slot_of(hashes, slots), minlength=slots)
-        yield from table_slices(np.minimum(table, 2**31 - 1).astype(np.int32))
+            for part in chunks(batch[0]) if texts else [batch[0]]:
+                hashes = np.concatenate([_NONE, *shingle_sets(part)]) if texts else part.to_numpy(zero_copy_only=False).view(np.uint64)
+                found, n = np.unique(slot_of(hashes, slots), return_counts=True)
+                table[found] = np.minimum(table[found] + n, MOST_COUNTED)
+        yield from table_slices(table)
 
-    return add_tables(df.select(values).mapInArrow(count, "slice bigint, part binary"), np.int32)
+    return add_tables(df.select(values).mapInArrow(count, "slice bigint, part binary"), np.uint8, MOST_COUNTED)
 
 
 def _set_table(df: DataFrame, text: str, counts) -> DataFrame:
@@ -125,7 +129,7 @@ def _prefix_index(df: DataFrame, text: str, counts) -> DataFrame:
 
 def _whole_sets(df: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
     """The shingles of each wanted set, once. A table of slots drops most others before they leave their task."""
-    slots = df.sparkSession.sparkContext.broadcast(count_in_slots(wanted, "set") > 0)
+    slots = df.sparkSession.sparkContext.broadcast(count_in_slots(wanted, "set", WANTED_SLOTS) > 0)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,11 +152,14 @@ def _can_match(a: str, b: str) -> Column:
     return (100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b)) & ((100 + PERCENT) * rest >= PERCENT * (size_a + size_b))
 
 
+def _different_bits(a: str, b: str) -> Column:
+    return sum(F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64))
+
+
 def _sketches_allow(a: str, b: str) -> Column:
     """Whether two sets differ in few enough bits of their sketches to be similar."""
     size = F.col(f"{a}.size") + F.col(f"{b}.size")
-    bits = sum(F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64))
-    return (100 + PERCENT) * (size - bits) >= 2 * PERCENT * size
+    return (100 + PERCENT) * (size - _different_bits(a, b)) >= 2 * PERCENT * size
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -205,16 +212,19 @@ def _linked_sets(df: DataFrame, text: str, described: DataFrame, counts) -> Data
 
     links, labelled = None, met.withColumn("label", F.col("set"))
     for step in range(HUB_ROUNDS + 1):
+        crowds = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("shingle")
+        mixed = materialize(labelled.join(crowds, "shingle", "left_semi").join(sketches, "set"), "mixed")
+        possible = _can_match("x", "h") & _sketches_allow("x", "h")
         if step < HUB_ROUNDS:
-            hubs = labelled.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("label", F.lit(step)).alias("order"), "label", "set", "size", "place")).alias("hub"))
-            others = labelled.alias("x").join(hubs.select("shingle", "hub.*").alias("h"), "shingle").where("x.label <> h.label").where(_can_match("x", "h"))
-            shared = others.groupBy(F.col("x.set").alias("one"), F.col("h.set").alias("other")).count()
-            pairs = shared.groupBy("one").agg(F.max_by("other", F.struct("count", F.xxhash64("other", F.lit(step)))).alias("other"))
+            # Each shingle draws a hub of its own, so a set meets many and is held against the nearest.
+            drawn = F.struct(F.xxhash64("set", "shingle", F.lit(step)).alias("order"), "label", "set", "size", "place", "sketch")
+            hubs = mixed.groupBy("shingle").agg(F.min(drawn).alias("hub")).select("shingle", "hub.*")
+            near = mixed.alias("x").join(hubs.alias("h"), "shingle").where("x.label <> h.label").where(possible)
+            nearest = F.min(F.struct(_different_bits("x", "h").alias("bits"), F.xxhash64("h.set", F.lit(step)).alias("order"), F.col("h.set").alias("set")))
+            pairs = near.groupBy(F.col("x.set").alias("one")).agg(nearest["set"].alias("other"))
         else:  # all that is left between different components
-            mixed = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-            left = materialize(labelled.join(mixed, "shingle", "left_semi").join(sketches, "set"), "left")
-            apart = (F.col("x.shingle") == F.col("h.shingle")) & (F.col("x.label") < F.col("h.label")) & _can_match("x", "h") & _sketches_allow("x", "h")
-            pairs = left.alias("x").join(left.alias("h"), apart).select(F.col("x.set").alias("one"), F.col("h.set").alias("other"))
+            apart = (F.col("x.shingle") == F.col("h.shingle")) & (F.col("x.label") < F.col("h.label")) & possible
+            pairs = mixed.alias("x").join(mixed.alias("h"), apart).select(F.col("x.set").alias("one"), F.col("h.set").alias("other"))
         pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         found = materialize(_verified(pairs, sets), "similar")
         links = found if links is None else links.unionByName(found)

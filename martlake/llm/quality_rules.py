@@ -141,4 +141,4 @@ def judge_documents(df: DataFrame, text: str = "text", host: str = "source", mos
 def document_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "source")
-    return judge_documents(docs).drop("source", "failed")
+    return judge_documents(docs).select("doc_id", *MEASURES, "kept", "host_rate")

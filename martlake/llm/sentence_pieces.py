@@ -25,7 +25,8 @@ from martlake.llm.arrays import add_fields, chunks
 
 MARK = "▁"
 CHUNK = re.compile(f"[ {MARK}]+[^ {MARK}]*")
-TABLE_ENTRIES = 500_000
+TABLE_BYTES = 32 << 20
+ENTRY_BYTES = 200  # of a short chunk with its ids in the table
 
 DIGESTS = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
 
@@ -33,13 +34,13 @@ DIGESTS = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
 class ChunkTable:
     """Ids of marked words, segmented once each.
 
-    The table is emptied before a slice of texts when it holds over ``entries``
-    chunks, which bounds its memory and changes no result.
+    The table is emptied before a slice of texts when it takes over ``most_bytes``,
+    which bounds its memory and changes no result.
     """
 
-    def __init__(self, model: bytes, entries: int = TABLE_ENTRIES):
+    def __init__(self, model: bytes, most_bytes: int = TABLE_BYTES):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.entries = entries
+        self.most_bytes, self.held = most_bytes, 0
         self.end = self.model.eos_id()
         self.names = [str(i) for i in range(self.model.vocab_size())]
         self.table: dict[str, bytes] = {}
@@ -53,6 +54,7 @@ class ChunkTable:
         alone = [self.model.piece_to_id(MARK)]
         for chunk, ids in zip(new, self.model.encode([c[1:] for c in new], num_threads=1)):
             self.table[chunk] = array("i", ids or alone).tobytes()
+        self.held += sum(ENTRY_BYTES + 6 * len(c) for c in new)
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text and one end id."""
@@ -60,8 +62,9 @@ class ChunkTable:
 
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [CHUNK.findall(" " + t) if t else [] for t in texts]
-        if len(self.table) > self.entries:
+        if self.held > self.most_bytes:
             self.table.clear()
+            self.held = 0
         if new := list({c for found in split for c in found} - self.table.keys()):
             self._learn(new)
         for found in split:
@@ -78,18 +81,6 @@ class ChunkTable:
                    "decoded_sha256": hashlib.sha256(self.model.decode(ids).encode()).hexdigest()}
 
 
-_tables: dict[int, ChunkTable] = {}
-
-
-def _table(model) -> ChunkTable:
-    """One table for each worker process and model."""
-    key = hash(model.value)
-    if key not in _tables:
-        _tables.clear()
-        _tables[key] = ChunkTable(model.value)
-    return _tables[key]
-
-
 def read_model(path: str | None = None) -> bytes:
     """A model file, by default ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -101,10 +92,11 @@ def encode_texts(df: DataFrame, text: str = "text", model_path: str | None = Non
     model = df.sparkSession.sparkContext.broadcast(read_model(model_path))
 
     @F.arrow_udf("struct<ids:array<int>>")
-    def encode(column: pa.Array) -> pa.Array:
-        table = _table(model)
-        ids = [table.lists(part.to_pylist()) for part in chunks(column) if len(part)]
-        return pa.StructArray.from_arrays([pa.concat_arrays(ids) if ids else pa.array([], pa.list_(pa.int32()))], ["ids"])
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = ChunkTable(model.value)
+        for column in columns:
+            ids = [table.lists(part.to_pylist()) for part in chunks(column) if len(part)]
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids) if ids else pa.array([], pa.list_(pa.int32()))], ["ids"])
 
     return add_fields(df, encode(F.col(text)), ["ids"])
 
@@ -114,9 +106,10 @@ def decode_ids(df: DataFrame, ids: str = "ids", model_path: str | None = None) -
     model = df.sparkSession.sparkContext.broadcast(read_model(model_path))
 
     @F.arrow_udf("struct<decoded:string>")
-    def decode(column: pa.Array) -> pa.Array:
-        pieces = _table(model).model
-        return pa.StructArray.from_arrays([pa.array([pieces.decode(x or []) for x in column.to_pylist()], pa.string())], ["decoded"])
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model.value)
+        for column in columns:
+            yield pa.StructArray.from_arrays([pa.array([pieces.decode(x or []) for x in column.to_pylist()], pa.string())], ["decoded"])
 
     return add_fields(df, decode(F.col(ids)), ["decoded"])
 
@@ -129,10 +122,11 @@ def token_digests(df: DataFrame, text: str = "text", model_path: str | None = No
     model = df.sparkSession.sparkContext.broadcast(read_model(model_path))
 
     @F.arrow_udf(DIGESTS)
-    def digest(column: pa.Array) -> pa.Array:
-        table = _table(model)
-        return pa.array([x for part in chunks(column) for x in table.digest(part.to_pylist())],
-                        pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]))
+    def digest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = ChunkTable(model.value)
+        for column in columns:
+            yield pa.array([x for part in chunks(column) for x in table.digest(part.to_pylist())],
+                           pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]))
 
     return add_fields(df, digest(F.col(text)), ["n_tokens", "ids_sha256", "decoded_sha256"])
 

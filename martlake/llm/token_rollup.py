@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 
 import pyarrow as pa
@@ -29,7 +30,8 @@ from martlake.session import materialize, scratch_path
 
 TOKENIZER = "byte_bpe_50k"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG_TEXT = 1 << 20
+# More white space in a row than the pattern can take.
+LONG_GAP = re.compile(r"\s{100000,}")
 
 GROUP = ["source", "lang", "tokenizer"]
 SUMS = ["documents", "tokens", "characters"]
@@ -46,6 +48,20 @@ def _encoding(name: str, ranks: bytes) -> tiktoken.Encoding:
     return _encodings[name]
 
 
+def number_of_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a text. A very long gap is one piece of the pattern, less its last character, which may belong to the next word."""
+    total = at = 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at:gap.start()])) + _tokens_of_gap(encoding, text[gap.start():end])
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
+def _tokens_of_gap(encoding: tiktoken.Encoding, gap: str) -> int:
+    return len(encoding._encode_single_piece(gap))
+
+
 def count_tokens(df: DataFrame, text: str = "text", tokenizer: str = TOKENIZER, folder: str | None = None) -> DataFrame:
     """Adds ``tokenizer``, ``tokens`` and ``characters``; columns of the same names are replaced.
 
@@ -56,7 +72,7 @@ def count_tokens(df: DataFrame, text: str = "text", tokenizer: str = TOKENIZER,
 
     def count(column: pa.Array) -> pa.Array:
         encoding = _encoding(tokenizer, ranks.value)
-        return pa.array([len(encoding.encode_ordinary(t)) if t else 0 for part in chunks(column) for t in part.to_pylist()], pa.int64())
+        return pa.array([number_of_tokens(encoding, t) if t else 0 for part in chunks(column) for t in part.to_pylist()], pa.int64())
 
     length = F.coalesce(F.length(text), F.lit(0)).cast("long")
     return add_fields(df, F.struct(F.lit(tokenizer).alias("tokenizer"), F.arrow_udf(count, "bigint")(F.col(text)).alias("tokens"),

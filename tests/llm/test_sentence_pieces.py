@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from martlake.llm import sentence_pieces as sp
 
 ODD = ["", " ", "   ", "a  b", " a", "a ", "a\nb\tc", "<s> x </s>", "a▁b", "▁", "　x y", "a\x00b", "日本語 🎉", "x" * 5000, "�"]
-TABLE = sp.ChunkTable(sp.read_model(), entries=50)
+TABLE = sp.ChunkTable(sp.read_model(), most_bytes=10_000)
 
 
 @settings(max_examples=300, deadline=None)

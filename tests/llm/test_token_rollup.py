@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from martlake.llm import token_rollup as tr
@@ -53,3 +55,12 @@ def test_a_history_of_batches_ends_in_the_totals_of_all(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     none = tr.count_tokens(spark.createDataFrame([], DOCS))
     assert tr.commit_batch(spark, str(tmp_path), "1", tr.inserts(none)) and now(spark, str(tmp_path)) == []
+
+
+def test_very_long_gaps():
+    """Gaps that the pattern still takes count the same; longer ones do not crash."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        encoding = tr._encoding("gaps", f.read())
+    text = "x" + " " * 150_000 + "y z" + "\n" * 120_000
+    assert tr.number_of_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert tr.number_of_tokens(encoding, "a" + " " * 2_000_000 + "b") > 2
