@@ -43,8 +43,8 @@ from tokenizers import Tokenizer
 from martlake.llm.arrays import chunks, quoted
 from martlake.session import materialize
 
-TEXT_BYTES = 8 << 20
-TABLE_BYTES = 32 << 20
+TEXT_BYTES = 4 << 20
+TABLE_BYTES = 12 << 20
 RADIXES = 32
 FAN_IN = 64
 
