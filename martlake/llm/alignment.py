@@ -44,7 +44,9 @@ from martlake.llm.arrays import chunks, quoted
 from martlake.session import materialize
 
 TEXT_BYTES = 4 << 20
-TABLE_BYTES = 12 << 20
+TABLE_BYTES = 64 << 20
+CHUNK_BYTES = 400  # of a short chunk with its ids and links in the table
+BUNDLE = 256
 RADIXES = 32
 FAN_IN = 64
 
@@ -79,6 +81,7 @@ class Aligner:
     """Groups and links of the distinct chunks met so far; emptied when it has seen ``TABLE_BYTES`` of them."""
 
     def __init__(self, a: str, b: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a, self.b = Tokenizer.from_str(a), sentencepiece.SentencePieceProcessor(model_proto=b)
         self.a.encode_special_tokens = True
         letters = byte_letters()
@@ -98,30 +101,52 @@ class Aligner:
         self.pairs = self.times = np.zeros(0, np.int64)
         self.held = 0
 
+    def _ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of both sides; None if one of them does not give the text back byte by byte."""
+        raw = b" " + text.encode()
+        a, b = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.b.encode(text)
+        whole = b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b))
+        return (np.array(a, np.int64), np.array(b, np.int64)) if whole else None
+
     def learn(self, new: list[str]) -> None:
-        """Encodes chunks not met before; those not given back byte by byte get -1 tokens."""
-        raw = [b" " + c.encode() for c in new]
-        ids = [[e.ids for e in self.a.encode_batch_fast([" " + c for c in new], add_special_tokens=False)], self.b.encode(new, num_threads=1)]
-        given = [[b"".join(map(side.__getitem__, i)) for i in own] for side, own in zip((self.bytes_a, self.bytes_b), ids)]
-        whole = [r == a == b for r, a, b in zip(raw, *given)]
-        for good in (True, False):
-            some = [i for i, w in enumerate(whole) if w == good]
-            for i in some:
-                self.index[new[i]] = len(self.index)
-            if good and some:
-                self._align([len(raw[i]) for i in some], *([x[i] for i in some] for x in ids))
+        """Encodes chunks not met before; those not given back byte by byte get -1 tokens.
+
+        Chunks without white space at their ends are encoded many at a time, with single spaces between them.
+        """
+        inner, bundles = [], []
+        for c in new:
+            if c[0].isspace() or c[-1].isspace():
+                bundles.append([c])
             else:
-                self.written += [""] * len(some)
-                self.numbers = np.concatenate([self.numbers, np.tile([-1, 0, 0, 0, 0], (len(some), 1))])
-        self.held += sum(map(len, raw)) + 100 * len(raw)
-
-    def _align(self, sizes: list[int], a: list[list[int]], b: list[list[int]]) -> None:
-        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        a, b = np.concatenate(a).astype(np.int64), np.concatenate(b).astype(np.int64)
+                inner.append(c)
+        bundles += [inner[i:i + BUNDLE] for i in range(0, len(inner), BUNDLE)]
+        known, ids, void = [], [], []
+        while bundles:
+            bundle = bundles.pop()
+            if found := self._ids(" ".join(bundle)):
+                known += bundle
+                ids.append(found)
+            elif len(bundle) > 1:
+                half = len(bundle) // 2
+                bundles += [bundle[:half], bundle[half:]]
+            else:
+                void += bundle
+        at = len(self.index)
+        self.index.update(zip(known + void, range(at, at + len(new))))
+        if known:
+            self._align(np.array([len(c.encode()) + 1 for c in known]), *map(np.concatenate, zip(*ids)))
+        self.written += [""] * len(void)
+        self.numbers = np.concatenate([self.numbers, np.tile([-1, 0, 0, 0, 0], (len(void), 1))])
+        self.held += sum(map(len, new)) + CHUNK_BYTES * len(new)
+
+    def _align(self, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+        """Adds chunks of these sizes, whose ids stand one after the other."""
+        stops = np.cumsum(sizes)
         ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
-        ends = np.intersect1d(ends_a, ends_b)
+        n_a, n_b = (np.diff(np.searchsorted(e, stops, side="right"), prepend=0) for e in (ends_a, ends_b))
+        ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
         of_a, of_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
-        groups = np.diff(np.searchsorted(ends, np.cumsum(sizes), side="right"), prepend=0)
+        groups = np.diff(np.searchsorted(ends, stops, side="right"), prepend=0)
         in_a, in_b = np.bincount(of_a, minlength=len(ends)), np.bincount(of_b, minlength=len(ends))
         chunk = np.repeat(np.arange(len(sizes)), groups)
 
@@ -176,7 +201,7 @@ class Aligner:
 def _runs(pair: np.ndarray, text: np.ndarray, times: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
     """For each radix of the A id: pairs with their number of texts, and the texts and times of each pair."""
     radix = (pair >> 32) % RADIXES
-    for r in np.unique(radix).tolist():
+    for r in np.flatnonzero(np.bincount(radix)).tolist():
         own = radix == r
         pairs, counts = np.unique(pair[own], return_counts=True)
         yield r, _pack(np.diff(pairs, prepend=0), counts), _pack(text[own], times[own])
