@@ -20,7 +20,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from martlake.session import materialize
 
@@ -173,84 +173,35 @@ def _kmeans_pp(x: np.ndarray, k: int, rng) -> np.ndarray:
     return np.asarray(centres, dtype=float)
 
 
-def _leader_pass(points: np.ndarray, weights: np.ndarray, sq: np.ndarray, threshold: float, cap: int):
-    """Greedy subcluster summaries (n, linear sum, square sum) within a radius threshold.
-
-    When more than ``cap`` subclusters form, the threshold doubles and the
-    summaries built so far are re-absorbed (the BIRCH rebuild step), so a
-    task never holds more than ``cap`` of them.
-    """
-    n_list, ls_list, ss_list = [], [], []
-    cents = np.zeros((0, points.shape[1]))
-    th = threshold
-
-    def absorb(p, w, s):
-        nonlocal cents
-        if len(n_list):
-            d = np.sqrt(((cents - p / w) ** 2).sum(1))
-            j = int(d.argmin())
-            if d[j] <= th:
-                n_list[j] += w
-                ls_list[j] = ls_list[j] + p
-                ss_list[j] += s
-                cents[j] = ls_list[j] / n_list[j]
-                return
-        n_list.append(w)
-        ls_list.append(p.copy())
-        ss_list.append(s)
-        cents = np.vstack([cents, p / w])
-
-    for p, w, s in zip(points, weights, sq):
-        absorb(p, w, s)
-        while len(n_list) > cap:
-            th *= 2.0
-            old = list(zip(ls_list, n_list, ss_list))
-            n_list.clear(), ls_list.clear(), ss_list.clear()
-            cents = np.zeros((0, points.shape[1]))
-            for lp, lw, ls in old:
-                absorb(lp, lw, ls)
-    return n_list, ls_list, ss_list
-
-
-_CF_SCHEMA = StructType([StructField("n", DoubleType()), StructField("ls", ArrayType(DoubleType())),
-                         StructField("ss", DoubleType())])
-
-
 def birch_subclusters(df: DataFrame, threshold: float = 0.5, cap: int = 300, col: str = VEC) -> list:
-    """Distributed BIRCH summaries: per-partition subclusters, merged in rounds.
+    """Clustering features (rows, linear sum, square sum) of at most ``cap`` subclusters.
 
-    The first pass summarises each partition (no shuffle); each later round
-    halves the partition count and re-summarises. A task that would exceed
-    ``cap`` subclusters raises its threshold (the BIRCH rebuild), so the
-    single final partition holds at most ``cap``, and only that capped set
-    is collected.
+    A subcluster holds the rows of one cell of a grid. Its features add up, so every
+    task summarises its own rows and the group-by merges the summaries. Where more than
+    ``cap`` cells are filled, their side, at first ``threshold``, doubles for all tasks
+    alike until few enough are left: cells of one size lie whole within those of the
+    next. The cells, and thereby the result, do not depend on how rows are partitioned.
     """
-    def summarise(th):
-        def run(batches):
-            n, ls, ss = [], [], []
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                # Carry this partition's summaries into the next Arrow batch.
-                pts = np.vstack([np.asarray(ls, dtype=float).reshape(len(ls), -1),
-                                 np.asarray(pdf["ls"].tolist(), dtype=float)]) if ls else \
-                    np.asarray(pdf["ls"].tolist(), dtype=float)
-                w = np.concatenate([np.asarray(n, dtype=float), pdf["n"].to_numpy()])
-                q = np.concatenate([np.asarray(ss, dtype=float), pdf["ss"].to_numpy()])
-                n, ls, ss = _leader_pass(pts, w, q, th, cap)
-            if n:
-                yield pd.DataFrame({"n": n, "ls": [np.asarray(v).tolist() for v in ls], "ss": ss})
-        return run
-
-    cfs = df.select(F.lit(1.0).alias("n"), F.col(col).alias("ls"),
-                    F.aggregate(F.col(col), F.lit(0.0), lambda a, x: a + x * x).alias("ss"))
-    current = materialize(cfs.mapInPandas(summarise(threshold), _CF_SCHEMA), "birch")
-    parts = current.rdd.getNumPartitions()
-    # Each round merges pairs of partitions; every task holds at most 2 x cap summaries.
-    while parts > 1:
-        parts = max(1, parts // 2)
-        current = materialize(current.coalesce(parts).mapInPandas(summarise(threshold), _CF_SCHEMA), "birch")
-    return [(r.n, np.asarray(r.ls), r.ss) for r in current.collect()]
+    dim = df.agg(F.max(F.size(col))).first()[0]
+    if not dim:
+        return []
+    ends = df.agg(*[f(F.col(col)[i]) for f in (F.min, F.max) for i in range(dim)]).first()
+    lows, highs = np.array(ends[:dim]), np.array(ends[dim:])
+    doublings = math.ceil(math.log2(max(1.0, float((highs - lows).max()) / threshold))) + 1
+
+    cell = F.array(*[F.floor((F.col(col)[i] - F.lit(float(low))) / threshold).cast("long") for i, low in enumerate(lows)])
+    sums = [F.sum(F.col(col)[i]).alias(f"_s{i}") for i in range(dim)]
+    square = F.aggregate(F.col(col), F.lit(0.0), lambda a, x: a + x * x)
+    cells = materialize(df.withColumn("_cell", cell).groupBy("_cell").agg(F.count(F.lit(1)).alias("_n"), *sums, F.sum(square).alias("_ss")), "birch")
+
+    def wider(level):
+        return F.transform("_cell", lambda c: F.floor(c / F.pow(F.lit(2.0), level)).cast("long"))
+
+    levels = cells.select("_cell", F.explode(F.sequence(F.lit(0), F.lit(doublings))).alias("_level"))
+    filled = levels.select("_level", wider(F.col("_level")).alias("_cell")).distinct().groupBy("_level").count()
+    level = filled.where(F.col("count") <= cap).agg(F.min("_level")).first()[0]
+    merged = cells.groupBy(wider(F.lit(level)).alias("_cell")).agg(F.sum("_n"), *[F.sum(f"_s{i}") for i in range(dim)], F.sum("_ss"))
+    return [(float(r[1]), np.array(r[2:2 + dim]), r[-1]) for r in merged.orderBy("_cell").collect()]
 
 
 def ward_merge(subclusters: list, k: int) -> np.ndarray:

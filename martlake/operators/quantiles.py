@@ -25,19 +25,20 @@ def long_values(df: DataFrame, value_cols, group_cols=()) -> DataFrame:
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
-def value_spans(long_df: DataFrame, keys) -> DataFrame:
+def value_spans(long_df: DataFrame, keys, weight: str | None = None) -> DataFrame:
     """Rank intervals of the distinct values of ``_v`` within each ``keys`` group.
 
     Returns (keys..., _v, n, _lo, _hi): the value occupies 0-based sorted
     positions _lo .. _hi - 1 among the group's n values. The spans come from
     range-partitioned value counts, running counts per partition slice and
-    slice offsets, so no group is gathered into a single task.
+    slice offsets, so no group is gathered into a single task. A row stands for
+    ``weight`` equal ones if that column is named.
     """
     spark = long_df.sparkSession
     checkpoint_root(spark)
     keys = list(keys)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = long_df.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = long_df.groupBy(*keys, "_v").agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
     order = [F.col(k).asc_nulls_last() for k in keys] + [F.col("_v").asc()]
     ranked = materialize(
         counts.repartitionByRange(parts, *order).sortWithinPartitions(*order)

@@ -174,3 +174,55 @@ def test_blocked_sums_with_many_blocks_match_brute_force(spark):
     sums = cl.distance_sums(df, df, 2, block_rows=10)
     got = cl.silhouette_values(df, sums, 2).agg(F.avg("s")).first()[0]
     assert got == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
+
+
+def test_birch_segments_do_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(5)
+    points = [[float(v) for v in rng.normal(i % 4, 1.5, 3)] for i in range(600)]
+    df = spark.createDataFrame(list(enumerate(points)), "_id long, _x array<double>")
+    found = []
+    for parts in (3, 8, 13):
+        subs = cl.birch_subclusters(df.repartition(parts), threshold=0.5, cap=60)
+        labels = cl.ward_merge(subs, 3)
+        assert len(subs) <= 60 and sum(s[0] for s in subs) == 600
+        assert np.allclose(sum(s[1] for s in subs), np.sum(points, axis=0))
+        found.append([r.cluster for r in cl.assign_nearest(df, [s[1] / s[0] for s in subs], labels).orderBy("_id").collect()])
+    assert found[0] == found[1] == found[2] and set(found[0]) == {0, 1, 2}
+    assert cl.birch_subclusters(df.where("_id < 0")) == []
+
+
+def _customers(spark):
+    """Six customers in two clusters; every numeric feature is the customer's number."""
+    rows = [(0, "SP", "card"), (0, "SP", "card"), (0, "RJ", None), (1, "SP", "card"), (1, None, "slip"), (1, "MG", "slip")]
+    features = ", ".join(f"{c} double" for c in seg.NUMERIC_FEATURES)
+    return spark.createDataFrame([(*r, *[float(i)] * seg.DIM) for i, r in enumerate(rows)],
+                                 f"cluster long, customer_state string, dominant_payment_type string, {features}")
+
+
+def test_cluster_profile_hand_case(spark):
+    got = {(r.cluster, r.feature): r for r in seg.cluster_profile(_customers(spark)).collect()}
+    assert len(got) == 2 * seg.DIM
+    low, high = got[(0, "monetary")], got[(1, "monetary")]
+    assert (low.size, low.share, low.mean, high.mean) == (3, 0.5, 1.0, 4.0)
+    assert low.z == pytest.approx(-0.5 ** 0.5) and high.z == pytest.approx(0.5 ** 0.5)
+
+
+def test_cluster_mixes_hand_case(spark):
+    customers = _customers(spark)
+    paid = {(r.cluster, r.dominant_payment_type): (r.customers, r.share) for r in seg.cluster_mix(customers, "dominant_payment_type").collect()}
+    assert paid == {(0, "card"): (2, 2 / 3), (0, None): (1, 1 / 3), (1, "card"): (1, 1 / 3), (1, "slip"): (2, 2 / 3)}
+    states = {(r.cluster, r.customer_state): r.share for r in seg.cluster_state_mix(customers, 2).collect()}
+    assert states == {(0, "SP"): 2 / 3, (0, "MG"): 0.0, (1, "SP"): 0.5, (1, "MG"): 0.5}
+
+
+def test_quality_scores_match_their_operators(spark):
+    rng = np.random.default_rng(19)
+    x = np.vstack([rng.normal(4 * i, 1, (15, seg.DIM)) for i in range(3)])
+    labels = np.repeat([0, 1, 2], 15)
+    df = labelled_points(spark, x, labels)
+    got = seg.quality_scores(df, "blobs").first()
+    assert got.model == "blobs" and got.silhouette == pytest.approx(brute_silhouette(x, labels))
+    means = np.array([x[labels == j].mean(0) for j in range(3)])
+    within = ((x - means[labels]) ** 2).sum()
+    between = 15 * ((means - x.mean(0)) ** 2).sum()
+    assert got.calinski_harabasz == pytest.approx(between / 2 / (within / 42))
