@@ -64,15 +64,17 @@ def _words_covered(starts: Column) -> Column:
 def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
     """Adds the measures of each text, ``base_failed`` (length and phrases alone) and ``failed`` (any rule); columns of the same names are replaced."""
     new = {*MEASURES, "failed"}
-    kept = [quoted(c) for c in df.columns if c.lower() not in new]
+    kept = [c for c in df.columns if c.lower() not in new]
     body = F.coalesce(quoted(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.translate(line, WHITE, "")) > 0)
-    steps = df.select(*kept, body.alias("_body"))
-    steps = steps.select("*", F.filter(F.split("_body", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("_words"), lines.alias("_lines"))
+    # Other columns travel in a struct, where their names cannot clash with the steps.
+    row = F.struct(*[quoted(c) for c in kept], F.lit(0)).alias("_row")
+    steps = df.select(row, body.alias("_body"), lines.alias("_lines"))
+    steps = steps.select("*", F.filter(F.split("_body", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("_words"))
     steps = steps.select("*", _sorted_runs(F.col("_words")).alias("_runs"))
     steps = steps.select("*", _repeated_starts(F.col("_runs")).alias("_starts"))
     measured = steps.select(
-        *kept,
+        "_row",
         F.size("_words").cast("long").alias("n_words"),
         _length_without(F.col("_body"), WHITE).cast("long").alias("word_chars"),
         (F.length("_body") - _length_without(F.col("_body"), SYMBOLS)).cast("long").alias("n_symbols"),
@@ -83,10 +85,11 @@ def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
     measured = measured.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
                                    | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     shortest, longest = WORD_LENGTHS
-    return measured.withColumn("failed", F.col("base_failed")
-                               | (100 * F.col("n_symbols") > MOST_SYMBOLS_PERCENT * F.col("n_words"))
-                               | (MOST_DUP_LINES * F.col("n_dup_lines") > F.col("_n_lines"))
-                               | ~F.col("word_chars").between(shortest * F.col("n_words"), longest * F.col("n_words"))).drop("_n_lines")
+    failed = (F.col("base_failed")
+              | (100 * F.col("n_symbols") > MOST_SYMBOLS_PERCENT * F.col("n_words"))
+              | (MOST_DUP_LINES * F.col("n_dup_lines") > F.col("_n_lines"))
+              | ~F.col("word_chars").between(shortest * F.col("n_words"), longest * F.col("n_words")))
+    return measured.select(*[F.col("_row")[c].alias(c) for c in kept], *MEASURES, failed.alias("failed"))
 
 
 def _mean_and_variance(hosts: DataFrame) -> tuple[float, float]:
@@ -131,11 +134,12 @@ def judge_documents(df: DataFrame, text: str = "text", host: str = "source", mos
     measured = materialize(measure_texts(df, text).select(*[c for c in others], *MEASURES, "failed"), "quality-rules")
     rates = host_failure_rates(measured, host)
     limit = host_limit(rates, most_failures)
-    rates = rates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = measured.withColumn("_salt", F.pmod(F.xxhash64(*[quoted(c) for c in measured.columns]), F.lit(SALTS)).cast("int"))
-    joined = salted.join(rates.select("_host", "_salt", "host_rate"), quoted(host).eqNullSafe(F.col("_host")) & (salted["_salt"] == rates["_salt"]), "left")
-    return joined.select(*[salted[c] for c in measured.columns], "host_rate",
-                         (~F.col("failed") & (F.col("host_rate") <= limit)).alias("kept"))
+    rates = rates.select("_host", "host_rate", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_part"))
+    salt = F.pmod(F.xxhash64(*[quoted(c) for c in measured.columns]), F.lit(SALTS)).cast("int")
+    rows = measured.select(F.struct("*").alias("_row"), quoted(host).alias("_from"), salt.alias("_salt"))
+    joined = rows.join(rates, F.col("_from").eqNullSafe(F.col("_host")) & (F.col("_salt") == F.col("_part")), "left")
+    return joined.select(*[F.col("_row")[c].alias(c) for c in measured.columns], "host_rate",
+                         (~F.col("_row")["failed"] & (F.col("host_rate") <= limit)).alias("kept"))
 
 
 def document_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -65,3 +65,11 @@ def test_hosts_of_mostly_junk_are_rejected(spark):
 
 def test_empty_table(spark):
     assert rules.judge_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_columns_named_like_inner_steps_stay(spark):
+    names = ["_body", "_words", "_lines", "_n_lines", "_row", "_host", "_from", "_salt", "_part", "n", "a.b"]
+    df = spark.createDataFrame([("one two three " * 30, "h", *names), (None, None, *names)], ", ".join(f"`{c}` string" for c in ["text", "source", *names]))
+    rows = rules.judge_documents(df).collect()
+    assert len(rows) == 2 and all(r[c] == c for r in rows for c in names)
+    assert sorted(r.n_words for r in rows) == [0, 90]
