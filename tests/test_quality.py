@@ -111,3 +111,10 @@ def test_values_that_do_not_convert_become_null(spark):
                                 "order_id string, order_item_id string, price string, shipping_limit_date string")
     one, two = conform(raw, "order_items").orderBy("order_item_id").collect()
     assert one.price == 12.5 and one.shipping_limit_date is not None and two.price is None and two.shipping_limit_date is None
+
+
+def test_preview_shows_rows_of_the_table(spark, odd_dir):
+    shown = jobs.table_preview(spark, odd_dir)
+    table = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/purchase_orders.parquet").select(*shown.columns).collect()]
+    rows = [tuple(r) for r in shown.collect()]
+    assert len(rows) == min(8, len(table)) and set(rows) <= set(table)
