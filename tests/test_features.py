@@ -9,6 +9,7 @@ import pytest
 from conftest import assert_same
 from martlake.jobs import features as jobs
 from martlake.operators.modes import mode_or_last
+from martlake.plans import features as fx
 from martlake.plans import features_sql as sql
 
 CASES = [
@@ -42,3 +43,10 @@ def test_mode_or_last(spark, values, expected):
     df = spark.createDataFrame(rows, "k string, ts timestamp, v string")
     out = mode_or_last(df, "k", ["v"], ["ts"]).collect()
     assert out[0]["v"] == expected
+
+
+def test_only_people_are_written_on_the_way_to_the_feature_table(spark, sf_small, monkeypatch):
+    written = []
+    monkeypatch.setattr(fx, "materialize", lambda df, purpose: written.append(df.select(fx.PERSON)) or df)
+    jobs.feature_table(spark, sf_small)
+    assert [df.count() for df in written] == [df.distinct().count() for df in written] and len(written) == 1
