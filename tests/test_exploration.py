@@ -137,3 +137,8 @@ def test_sample_ignores_the_last_digits_of_sums(spark):
     other = [(p, v + 1e-13) for p, v in reversed(rows)]
     picked = [{r.person for r in sample_n(spark.createDataFrame(x, "person string, spent double").repartition(n), 50).collect()} for n, x in ((3, rows), (13, other))]
     assert picked[0] == picked[1] and len(picked[0]) == 50
+
+
+def test_filter_domains_read_the_written_features(spark, odd_dir):
+    files = jobs.filter_domains(spark, odd_dir).inputFiles()
+    assert files and all("/features-" in f for f in files)
