@@ -14,7 +14,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,10 +73,16 @@ class RiskModel:
         return orders.join(routes, same, "left").na.fill(self.means)
 
     def score(self, orders: DataFrame) -> DataFrame:
-        """Adds ``late_risk``, a probability."""
+        """Adds ``late_risk``, a probability.
+
+        The coefficients go into the query as numbers. The model itself stays where it was
+        fitted, with the summary of its training that it refers to.
+        """
         if self.regression is None:
             return orders.withColumn("late_risk", F.lit(self.late_share))
-        return self.regression.transform(self.features(orders)).withColumn("late_risk", vector_to_array("probability")[1])
+        fitted = self.regression.stages[-1]
+        logit = sum((F.col(f) * float(c) for f, c in zip(FEATURES, fitted.coefficients)), F.lit(float(fitted.intercept)))
+        return self.features(orders).withColumn("late_risk", 1 / (1 + F.exp(-logit)))
 
     def save(self, path: str) -> None:
         self.routes.write.parquet(f"{path}/routes")

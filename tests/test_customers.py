@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from conftest import assert_same
@@ -61,3 +62,13 @@ def test_risk_without_late_or_any_past_orders(spark, odd_dir):
     for past in (shipped.where("late = 0"), shipped.limit(0)):
         scored = delivery_risk.fit_risk(past).score(shipped.where(delivery_risk.is_new()))
         assert scored.where("late_risk = 0").count() == scored.count()
+
+
+def test_scores_are_those_of_the_regression_without_shipping_it(spark):
+    rows = [("A" if i % 3 else None, "B", float(i % 7), float(i % 2), float(i % 5), 1.0 + i % 4, None if i % 9 == 0 else 2.0, 1.0, float(i % 3), float(i * i % 11 > 4)) for i in range(200)]
+    past = spark.createDataFrame(rows, "seller_state string, customer_state string, time_left double, overdue double, transit double, handling double, weight double, lines double, freight double, late double")
+    model = delivery_risk.fit_risk(past)
+    scored = model.score(past)
+    both = model.regression.transform(scored).withColumn("expected", vector_to_array("probability")[1])
+    assert both.where("abs(late_risk - expected) < 1e-9").count() == 200
+    assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()
