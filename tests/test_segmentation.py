@@ -51,6 +51,14 @@ def test_blocked_silhouette_matches_brute_force(spark):
     assert got == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
 
 
+def test_labellings_share_one_pass_over_the_distances(spark):
+    rng = np.random.default_rng(23)
+    x = rng.normal(0, 1, (90, 3))
+    labellings = [rng.integers(0, 3, 90).tolist() for _ in range(2)]
+    frames = [labelled_points(spark, x, labels) for labels in labellings]
+    assert seg.silhouettes(frames) == pytest.approx([brute_silhouette(x, labels) for labels in labellings], abs=1e-9)
+
+
 def test_standardize_maps_one_and_three(spark):
     df = spark.createDataFrame([(1.0,), (3.0,)], "v double")
     scaler = cl.fit_scaler(df, ["v"])
@@ -146,6 +154,11 @@ def test_scoring_saved_parameters_twice_is_identical(spark, odd_dir):
     assert one == two
 
 
+def test_scoring_reads_the_written_features(spark, odd_dir):
+    files = jobs.score_customers(spark, odd_dir).inputFiles()
+    assert files and all("/segmentation-" in f for f in files)
+
+
 def test_sampled_distance_sums_equal_blocked_ones(spark):
     rng = np.random.default_rng(11)
     x = np.vstack([rng.normal(0, 1, (30, 2)), rng.normal(5, 1, (25, 2))])
