@@ -6,9 +6,9 @@ classes: first the class of the next word, then the word within its class. All
 rarer words share one entry, and which of them it is follows from the counts, so
 every text has a probability.
 
-Every training document lends the network a stretch of its words. Tasks learn
-from their documents by truncated backpropagation, each from the same start, and
-their weights are averaged after each round. For scoring, a document is read to its
+The network learns from every word of the training documents, which are cut into
+stretches. Tasks learn from their documents by truncated backpropagation, each from
+the same start, and their weights are averaged after each round. For scoring, a document is read to its
 end, with the state carried from window to window.
 
 Counts of the frequent words travel to all tasks, in a table of fixed size. The
@@ -209,17 +209,9 @@ def learn_window(p: Params, inputs: np.ndarray, targets: np.ndarray, there: np.n
     return -logs.sum() / n, {k: v / n for k, v in g.items()}, states[-1]
 
 
-def stretches_of(a: int, b: int, drawn: int) -> list[tuple[int, int]]:
-    """Bounds of the STRETCH tokens that the text from ``a`` to ``b`` lends, or of all if it has fewer.
-
-    What would reach beyond the end goes on at the beginning, as a stretch of its own.
-    So every token, the last one too, is drawn equally often.
-    """
-    if b - a <= STRETCH:
-        return [(a, b)]
-    start = a + drawn % (b - a)
-    stop = start + STRETCH
-    return [(start, stop)] if stop <= b else [(start, b), (a, stop - (b - a))]
+def stretches_of(a: int, b: int) -> list[tuple[int, int]]:
+    """Bounds of the stretches of at most STRETCH tokens that make up the text from ``a`` to ``b``."""
+    return [(start, min(start + STRETCH, b)) for start in range(a, b, STRETCH)]
 
 
 def fit_stretches(p: Params, texts: Iterator[np.ndarray], rate: float = 0.1) -> int:
@@ -251,7 +243,7 @@ def fit_stretches(p: Params, texts: Iterator[np.ndarray], rate: float = 0.1) ->
 
 
 def fit_network(df: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = ROUNDS) -> Params:
-    """Weights learnt from a stretch of every text, each text in one of the rounds."""
+    """Weights learnt from all tokens of every text, each text in one of the rounds."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
     params = new_params(vocabulary)
     for i in range(rounds):
@@ -264,7 +256,7 @@ def fit_network(df: DataFrame, vocabulary: Vocabulary, text: str = "text", round
                     at = look_up(shared.value, tokens)
                     entries = np.where(at >= 0, shared.value.entries[at], 0) if len(shared.value.entries) else np.zeros_like(at)
                     for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-                        for start, stop in stretches_of(a, b, int(tokens[a:b].sum())):
+                        for start, stop in stretches_of(a, b):
                             yield entries[start:stop]
 
             own = {k: v.copy() for k, v in start.value.items()}

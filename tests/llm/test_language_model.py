@@ -67,8 +67,9 @@ def test_gradients_and_sums():
 
 def test_every_token_is_learnt_from_equally_often():
     for length in (1, 64, 65, 100, 300):
-        drawn = Counter(i for n in range(length) for a, b in lm.stretches_of(7, 7 + length, n) for i in range(a, b))
-        assert drawn == {i: length if length <= lm.STRETCH else lm.STRETCH for i in range(7, 7 + length)}
+        stretches = lm.stretches_of(7, 7 + length)
+        assert Counter(i for a, b in stretches for i in range(a, b)) == {i: 1 for i in range(7, 7 + length)}
+        assert all(b - a <= lm.STRETCH for a, b in stretches)
 
 
 def test_long_and_short_documents_read_alike():
