@@ -11,6 +11,7 @@ from martlake.jobs import features as jobs
 from martlake.operators.modes import mode_or_last
 from martlake.plans import features as fx
 from martlake.plans import features_sql as sql
+from martlake.sources.tables import read_sources
 
 CASES = [
     (jobs.rfm_features, sql.RFM_FEATURES_SQL),
@@ -50,3 +51,14 @@ def test_only_people_are_written_on_the_way_to_the_feature_table(spark, sf_small
     monkeypatch.setattr(fx, "materialize", lambda df, purpose: written.append(df.select(fx.PERSON)) or df)
     jobs.feature_table(spark, sf_small)
     assert [df.count() for df in written] == [df.distinct().count() for df in written] and len(written) == 1
+
+
+def test_tasks_hold_a_bounded_number_of_orders(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(fx, "TASK_ORDERS", 10)
+    orders = read_sources(spark, sf_small, ["purchase_orders"])["purchase_orders"].count()
+    assert jobs.order_rows(spark, sf_small).rdd.getNumPartitions() == -(-orders // 10)
+
+
+def test_features_are_aggregated_without_tables_of_values_in_memory(spark, sf_small, capsys):
+    fx.line_features(jobs.order_rows(spark, sf_small)).explain()
+    assert capsys.readouterr().out.split("Exchange hashpartitioning(customer_unique_id")[0].count("ObjectHashAggregate") == 0
