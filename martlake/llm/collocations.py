@@ -9,8 +9,9 @@ A phrase is as strong as its weakest cut: its own count squared over the product
 the counts of the two parts. Parts of a longer phrase that mostly occur inside it
 are left out.
 
-Most windows of a corpus are unique. A first pass over the texts marks the pairs of
-words that occur often enough, and windows end where a rarer pair begins.
+Most windows of a corpus are unique. A pass over the texts for each length, from two
+words on, marks the phrases that occur often enough, looking only at those whose parts
+do. Windows end where they stop being frequent, so few distinct ones are left to count.
 
 Words travel as 64-bit hashes, and only the phrases that are reported are spelled
 out again. Null and empty texts have no words; a null language is ``und``. Repeated
@@ -24,6 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,8 @@ LEAST_COUNT = 10
 COVERED_PERCENT = 50
 FIRST = 2000
 SALTS = 64
-PAIR_BITS = 1 << 26
+TABLE_BITS = 1 << 26
+KEY_BITS = 40
 
 _BLOCK = 1 << 16
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -74,20 +77,31 @@ class _Text:
             self.there.append(there)
             self.leads.append(np.where(there, np.concatenate([words.hashes[i:], np.zeros(min(i, n), np.uint64)]), np.uint64(0)))
 
-    def pairs(self) -> np.ndarray:
-        """A hash of each word with the next one and the language."""
-        return mix(mix(self.leads[0] ^ self.lang) * _STEP + self.leads[1])
+    def phrases(self, length: int) -> np.ndarray:
+        """A hash of each word with the ``length`` - 1 next ones and the language."""
+        key = mix(self.leads[0] ^ self.lang)
+        for lead in self.leads[1:length]:
+            key = mix(key * _STEP + lead)
+        return key
+
+    def candidates(self, frequent: list[np.ndarray]) -> list[np.ndarray]:
+        """For one word, two and so on, where a phrase begins whose shorter parts are all frequent;
+        those of the lengths that ``frequent`` has tables for are frequent themselves."""
+        kept = [self.there[0]]
+        for length in range(2, len(self.leads) + 1):
+            so_far = self.there[length - 1] & kept[-1] & np.concatenate([kept[-1][1:], [False]])[:len(self.lang)]
+            if length - 2 < len(frequent):
+                table = frequent[length - 2]
+                slots = (self.phrases(length) & np.uint64(8 * len(table) - 1)).astype(np.int64)
+                so_far &= (table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+            kept.append(so_far)
+        return kept
 
-    def windows(self, frequent: np.ndarray) -> pa.RecordBatch:
-        """The distinct windows and how often each occurs. What follows a rare pair is in no frequent phrase and is left out."""
-        n = len(self.lang)
-        slots = (self.pairs() & np.uint64(8 * len(frequent) - 1)).astype(np.int64)
-        common = (frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-        key, so_far, kept = mix(self.leads[0] ^ self.lang), np.ones(n, bool), [self.there[0]]
+    def windows(self, frequent: list[np.ndarray]) -> pa.RecordBatch:
+        """The distinct windows and how often each occurs. Words with which no frequent phrase goes on are left out."""
+        kept, key = self.candidates(frequent), mix(self.leads[0] ^ self.lang)
         for i in range(1, len(self.leads)):
-            so_far = so_far & self.there[i] & np.concatenate([common[i - 1:], np.zeros(min(i - 1, n), bool)])
-            kept.append(so_far)
-            key = mix(key * _STEP + np.where(so_far, self.leads[i], np.uint64(i)))
+            key = mix(key * _STEP + np.where(kept[i], self.leads[i], np.uint64(i)))
         _, first, count = np.unique(key, return_index=True, return_counts=True)
         return pa.RecordBatch.from_arrays([
             self.langs.take(pa.array(self.rows[first])), *[pa.array(x[first].view(np.int64), mask=~k[first]) for x, k in zip(self.leads, kept)],
@@ -105,15 +119,17 @@ def _read(texts: DataFrame, most_words: int, rows: Callable[[_Text], pa.RecordBa
     return texts.select("lang", "text").mapInArrow(read, schema)
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A table of ``PAIR_BITS`` bits, with a bit set for each pair of words that occurs ``least`` times.
+def frequent_phrases(texts: DataFrame, length: int, least: int, shorter: Broadcast) -> np.ndarray:
+    """A table of ``TABLE_BITS`` bits, with a bit set for each phrase of ``length`` words that occurs ``least`` times.
 
-    Pairs that share a bit with a frequent one are taken for frequent, which costs time but changes no count.
+    ``shorter`` has the tables of the phrases of two words and more that are shorter. Phrases that share
+    a bit with a frequent one are taken for frequent, which costs time but changes no count. For the
+    same reason ``KEY_BITS`` of a hash are enough to count by.
     """
 
     def count(text: _Text) -> pa.RecordBatch:
-        pairs, counts = np.unique(text.pairs()[text.there[1]], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "count"])
+        found, counts = np.unique(text.phrases(length)[text.candidates(shorter.value)[length - 1]] & np.uint64((1 << KEY_BITS) - 1), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["phrase", "count"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, np.ndarray] = {}
@@ -123,11 +139,11 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int64()), pa.array([np.packbits(b, bitorder="little").tobytes() for b in blocks.values()],
                                                                                        pa.binary())], ["block", "bits"])
 
-    pairs = _read(texts, 2, count, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-    slot = F.col("pair").bitwiseAND(PAIR_BITS - 1)
-    marks = pairs.select(F.floor(slot / _BLOCK).alias("block"), (slot % _BLOCK).alias("slot")).repartition("block").mapInArrow(mark, "block bigint, bits binary")
-    table = np.zeros(PAIR_BITS // 8, np.uint8)
-    for block, bits in marks.collect():  # at most PAIR_BITS / 8 bytes
+    phrases = _read(texts, length, count, "phrase bigint, count bigint").groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    slot = F.col("phrase").bitwiseAND(TABLE_BITS - 1)
+    marks = phrases.select(F.floor(slot / _BLOCK).alias("block"), (slot % _BLOCK).alias("slot")).repartition("block").mapInArrow(mark, "block bigint, bits binary")
+    table = np.zeros(TABLE_BITS // 8, np.uint8)
+    for block, bits in marks.collect():  # at most TABLE_BITS / 8 bytes
         table[block * _BLOCK // 8:(block + 1) * _BLOCK // 8] = np.frombuffer(bits, np.uint8)
     return table
 
@@ -137,7 +153,11 @@ def count_phrases(texts: DataFrame, most_words: int = MOST_WORDS, least: int = L
 
     ``texts`` has the columns ``lang``, without nulls, and ``text``.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    context, tables = texts.sparkSession.sparkContext, []
+    frequent = context.broadcast(tables)
+    for length in range(2, most_words + 1):
+        tables = [*tables, frequent_phrases(texts, length, least, frequent)]
+        frequent = context.broadcast(tables)
     columns = [f"w{i + 1}" for i in range(most_words)]
     windows = _read(texts, most_words, lambda text: text.windows(frequent.value), f"lang string, {', '.join(f'{c} bigint' for c in columns)}, count bigint")
     sums = texts.sparkSession.sql(
