@@ -161,34 +161,42 @@ def look_up(vocabulary: Vocabulary, tokens: np.ndarray) -> np.ndarray:
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+    """Turns each row of ``x`` into log probabilities, in place."""
+    x -= x.max(1, keepdims=True)
+    x -= np.log(np.exp(x).sum(1, keepdims=True))
+    return x
 
 
 def log_likelihood(p: Params, states: np.ndarray, targets: np.ndarray, learn: bool = False) -> tuple[np.ndarray, Params, np.ndarray]:
     """Natural log probability of each target entry after its state; with ``learn``, gradients of their negative sum too."""
-    kinds = targets // CLASS_SIZE
-    rows = np.arange(len(targets))
+    # Sorted by class, the states of each one lie together; only products with its weights are taken class by class.
+    order = np.argsort(targets // CLASS_SIZE, kind="stable")
+    states, rows = states[order], np.arange(len(targets))
+    kinds, places = np.divmod(targets[order], CLASS_SIZE)
+    stops = np.searchsorted(kinds, np.arange(CLASSES + 1))
+    filled = np.flatnonzero(np.diff(stops))
+    spans = list(zip(filled.tolist(), stops[filled].tolist(), stops[filled + 1].tolist()))
     by_class = _log_softmax(states @ p["class"] + p["class_bias"])
-    found = by_class[rows, kinds]
-    order = np.argsort(kinds, kind="stable")
-    stops = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
-    g, dstates = {}, None
-    if learn:
-        d = np.exp(by_class)
-        d[rows, kinds] -= 1
-        g = {"class": states.T @ d, "class_bias": d.sum(0), "within": np.zeros_like(p["within"]), "within_bias": np.zeros_like(p["within_bias"])}
-        dstates = d @ p["class"].T
-    for k in np.flatnonzero(np.diff(stops)):
-        own = order[stops[k]:stops[k + 1]]
-        logs = _log_softmax(states[own] @ p["within"][k] + p["within_bias"][k])
-        at = np.arange(len(own)), targets[own] % CLASS_SIZE
-        found[own] += logs[at]
-        if learn:
-            d = np.exp(logs)
-            d[at] -= 1
-            g["within"][k], g["within_bias"][k] = states[own].T @ d, d.sum(0)
-            dstates[own] += d @ p["within"][k].T
+    within = p["within_bias"][kinds]
+    for k, a, b in spans:
+        within[a:b] += states[a:b] @ p["within"][k]
+    within = _log_softmax(within)
+    found = np.empty(len(targets), within.dtype)
+    found[order] = by_class[rows, kinds] + within[rows, places]
+    if not learn:
+        return found, {}, None
+    d, inner = np.exp(by_class), np.exp(within)
+    d[rows, kinds] -= 1
+    inner[rows, places] -= 1
+    g = {"class": states.T @ d, "class_bias": d.sum(0), "within": np.zeros_like(p["within"]), "within_bias": np.zeros_like(p["within_bias"])}
+    if spans:
+        g["within_bias"][filled] = np.add.reduceat(inner, stops[filled])
+    sorted_back = d @ p["class"].T
+    for k, a, b in spans:
+        g["within"][k] = states[a:b].T @ inner[a:b]
+        sorted_back[a:b] += inner[a:b] @ p["within"][k].T
+    dstates = np.empty_like(sorted_back)
+    dstates[order] = sorted_back
     return found, g, dstates
 
 
@@ -199,14 +207,17 @@ def learn_window(p: Params, inputs: np.ndarray, targets: np.ndarray, there: np.n
     inside = there[:, :, 0] > 0
     n = max(1, inside.sum())
     logs, g, d = log_likelihood(p, states[inside], targets[inside], True)
-    dstates = np.zeros_like(states)
+    dstates = np.zeros(states.shape, d.dtype)
     dstates[inside] = d
     dx, g["state"] = recurrent.run_back(dstates, there, p["state"], saved)
     flat = dx.reshape(-1, 3 * SIZE)
     g["input"], g["gate"] = x.reshape(-1, SIZE).T @ flat, flat.sum(0)
-    g["word"] = np.zeros_like(p["word"])
-    np.add.at(g["word"], inputs.ravel(), flat @ p["input"].T)
-    return -logs.sum() / n, {k: v / n for k, v in g.items()}, states[-1]
+    g["word"], order = np.zeros_like(p["word"]), np.argsort(inputs, axis=None, kind="stable")
+    words, first = np.unique(inputs.ravel()[order], return_index=True)
+    g["word"][words] = np.add.reduceat((flat @ p["input"].T)[order], first)
+    for v in g.values():
+        v /= n
+    return -logs.sum() / n, g, states[-1]
 
 
 def stretches_of(a: int, b: int) -> list[tuple[int, int]]:
@@ -216,7 +227,7 @@ def stretches_of(a: int, b: int) -> list[tuple[int, int]]:
 
 def fit_stretches(p: Params, texts: Iterator[np.ndarray], rate: float = 0.1) -> int:
     """Improves ``p`` in place by truncated backpropagation over texts of at most STRETCH entries; returns their number of entries."""
-    past = {k: np.full_like(v, 1e-3) for k, v in p.items()}
+    past, scratch = {k: np.full_like(v, 1e-3) for k, v in p.items()}, {k: np.empty_like(v) for k, v in p.items()}
     seen, lanes = 0, []
 
     def fit() -> None:
@@ -228,8 +239,10 @@ def fit_stretches(p: Params, texts: Iterator[np.ndarray], rate: float = 0.1) ->
         for t in range(0, steps, WINDOW):
             _, g, h = learn_window(p, table[t:t + WINDOW], table[t + 1:t + WINDOW + 1], there[t:t + WINDOW], h)
             for k, grad in g.items():
-                past[k] += grad * grad
-                p[k] -= rate * grad / np.sqrt(past[k])
+                past[k] += np.multiply(grad, grad, out=scratch[k])
+                grad *= rate
+                grad /= np.sqrt(past[k], out=scratch[k])
+                p[k] -= grad
 
     for text in texts:
         lanes.append(text)
