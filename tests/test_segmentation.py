@@ -101,6 +101,17 @@ def test_models_recover_blobs(spark):
     assert _same_partition(birch, truth)
 
 
+def test_rows_get_the_label_of_their_nearest_centre(spark, capsys):
+    rng = np.random.default_rng(4)
+    x, centres, labels = rng.normal(50, 3, (500, 4)), rng.normal(50, 3, (60, 4)), rng.integers(0, 3, 60)
+    df = labelled_points(spark, x, np.zeros(500)).drop("cluster").repartition(3)
+    got = [r.cluster for r in cl.assign_nearest(df, list(centres), labels).orderBy("_id").collect()]
+    assert got == labels[((x[:, None] - centres[None]) ** 2).sum(-1).argmin(1)].tolist()
+    assert cl.assign_nearest(df.where("_id < 0"), list(centres), labels).count() == 0
+    cl.assign_nearest(df, list(centres)).explain()
+    assert "MapInArrow" in capsys.readouterr().out
+
+
 def test_kmeans_laws_on_feature_table(spark, odd_dir):
     out = jobs.kmeans_segments(spark, odd_dir).collect()
     s = jobs._segmentation(spark, odd_dir)
