@@ -250,3 +250,11 @@ def test_quality_scores_match_their_operators(spark):
     within = ((x - means[labels]) ** 2).sum()
     between = 15 * ((means - x.mean(0)) ** 2).sum()
     assert got.calinski_harabasz == pytest.approx(between / 2 / (within / 42))
+
+
+def test_nearest_centre_is_compiled_arithmetic(spark, capsys):
+    df = spark.createDataFrame([([0.0, 1.0],), ([4.0, 4.0],), ([2.0, 2.0],)], f"{cl.VEC} array<double>")
+    labelled = df.select(cl.nearest_centre([[0.0, 0.0], [4.0, 4.0]]).alias("cluster"))
+    labelled.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    assert [r.cluster for r in labelled.collect()] == [0, 1, 0]
