@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same
 from martlake.jobs import features as jobs
-from martlake.operators.modes import mode_or_last
+from martlake.operators.modes import mode_or_last, with_frequencies
 from martlake.plans import features as fx
 from martlake.plans import features_sql as sql
 from martlake.sources.tables import read_sources
@@ -62,3 +62,12 @@ def test_tasks_hold_a_bounded_number_of_orders(spark, sf_small, monkeypatch):
 def test_features_are_aggregated_without_tables_of_values_in_memory(spark, sf_small, capsys):
     fx.line_features(jobs.order_rows(spark, sf_small)).explain()
     assert capsys.readouterr().out.split("Exchange hashpartitioning(customer_unique_id")[0].count("ObjectHashAggregate") == 0
+
+
+def test_frequencies_take_one_pass_and_one_sort_for_each_column(spark, capsys):
+    df = spark.createDataFrame([("p", "a", "x", 1), ("p", "b", "x", 2), ("p", "a", None, 3)], "k string, v string, w string, other int")
+    counted = with_frequencies(df, "k", ["v", "w"])
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("- Window [") == plan.count("- Sort [") == 2
+    assert {(r.other, r._n_v, r._n_w) for r in counted.collect()} == {(1, 2, 2), (2, 1, 2), (3, 2, 0)}
